@@ -257,7 +257,8 @@ def _marker_null(expr: str) -> str:
 
 _HOUSE_LIST = ", ".join(f"'{h}'" for h in P.HOUSES)
 
-CLEAN_ENTITIES_SQL = f"""
+def _clean_entities_sql(table: str) -> str:
+    return f"""
 SELECT {_trim('Name')} AS Name,
        CASE WHEN {_trim('Name')} = 'Quillon Abernathe Yarrowby' THEN 'Male' ELSE {_trim('Gender')} END AS Gender,
        {_marker_null(_trim('Wand'))} AS Wand,
@@ -269,10 +270,15 @@ SELECT {_trim('Name')} AS Name,
        {_trim('Birth')} AS Birth,
        {_trim('House')} AS House,
        {_marker_null(_trim('Eye_colour'))} AS Eyecolour
-FROM roster
+FROM {table}
 WHERE House IN ({_HOUSE_LIST})
 """
 
+
+CLEAN_ENTITIES_SQL = _clean_entities_sql("roster")
+
+CLEAN_HOLDOUT_ENTITIES_SQL = _clean_entities_sql("roster_holdout")
+
 CLEAN_FOR_SCORING_SQL = f"""
 SELECT {_trim('Name')} AS Name,
        CASE WHEN {_trim('Name')} = 'Quillon Abernathe Yarrowby' THEN 'Male' ELSE {_trim('Gender')} END AS Gender,
@@ -377,3 +383,11 @@ ROSTER_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 FROM roster"""
     for c in ROSTER_COLUMNS
 )
+
+LIGHT_CLEAN_SQL = f"""
+SELECT Gender, Wand,
+       CASE WHEN Patronus IN ('Unknown', 'None') THEN 'null' ELSE Patronus END AS Patronus,
+       Species, Blood_status AS Bloodstatus, Loyalty, Skills,
+       {_vague_mask(BIRTH_REWRITE_SQL_EXPR)} AS Birth, House, Eye_colour AS Eyecolour
+FROM roster WHERE House IN ({_HOUSE_LIST})
+"""

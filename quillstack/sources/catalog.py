@@ -25,6 +25,7 @@ NOTE_PROPERTY = "quillstack.write_note"
 WRITTEN_AT_PROPERTY = "quillstack.written_at"
 KEY_PROPERTY = "quillstack.primary_key"
 BUCKET_COLUMN = "_bucket"
+BUCKETS_PROPERTY = "quillstack.buckets"
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -235,42 +236,48 @@ def upsert_by_key(
     namespace: str,
     table: str,
     keys: Sequence[str],
-    order: str,
     note: str,
+    order: str | None = None,
     seed: DataFrame | None = None,
     buckets: int = 16,
 ) -> str:
-    """Merge ``updates`` into ``namespace.table`` by ``keys``, keeping per key
-    the version with the greatest ``order`` (NULL oldest), inserting new keys
+    """Merge ``updates`` into ``namespace.table`` by ``keys``, inserting new keys
     and deleting nothing.
 
+    With ``order``, each key keeps the version with the greatest ``order``
+    (NULL oldest), wherever it sits among the updates. Without it, update rows
+    replace stored rows and must be unique per key.
+
     The table is partitioned by a hash bucket of the key. A merge reads only
     the buckets the updates touch, writes their merged rows to a staging
-    table, then replaces just those buckets (dynamic partition overwrite).
-    Merging is a maximum, so applying the same updates again changes nothing.
-    If the table does not exist it is first created from ``seed``.
+    table, then replaces just those buckets (dynamic partition overwrite);
+    other buckets are not rewritten. Merging is idempotent: applying the same
+    updates again changes nothing. If the table does not exist it is first
+    created from ``seed``.
     """
     spark = updates.sparkSession
     name = qualified(namespace, table)
     columns = updates.columns
+    if order is None:
+        check_unique_key(updates, keys)
     if not table_exists(spark, namespace, table):
         if seed is None:
             raise ValueError(f"{namespace}.{table} does not exist and no seed rows were given")
-        seeded = newest_per_key(seed.select(*columns), keys, order)
-        publish(
-            seeded.withColumn(BUCKET_COLUMN, bucket_of(keys, buckets)),
-            namespace, table, note, partition_by=[BUCKET_COLUMN],
-            properties={KEY_PROPERTY: ",".join(keys), "quillstack.buckets": str(buckets)},
-        )
+        create_upsert_table(seed.select(*columns), namespace, table, keys, note, order, buckets)
     props = table_properties(spark, namespace, table)
-    buckets = int(props.get("quillstack.buckets", buckets))
+    buckets = int(props.get(BUCKETS_PROPERTY, buckets))
     tagged = updates.select(*columns).withColumn(BUCKET_COLUMN, bucket_of(keys, buckets))
     # The set of touched buckets is bounded by the bucket count.
     touched = [r[0] for r in tagged.select(BUCKET_COLUMN).distinct().collect()]
     if not touched:
         return name
-    current = spark.table(name).where(F.col(BUCKET_COLUMN).isin(touched))
-    merged = newest_per_key(current.select(*columns, BUCKET_COLUMN).unionByName(tagged), keys, order)
+    current = spark.table(name).where(F.col(BUCKET_COLUMN).isin(touched)).select(*columns, BUCKET_COLUMN)
+    if order is None:
+        rank = "_incoming"
+        both = current.withColumn(rank, F.lit(0)).unionByName(tagged.withColumn(rank, F.lit(1)))
+        merged = newest_per_key(both, keys, rank).drop(rank)
+    else:
+        merged = newest_per_key(current.unionByName(tagged), keys, order)
     stage = f"{table}__staging"
     publish(merged.repartition(BUCKET_COLUMN), namespace, stage, f"staging for {note}", partition_by=[BUCKET_COLUMN])
     staged = spark.table(qualified(namespace, stage))
@@ -287,3 +294,33 @@ def upsert_by_key(
     spark.catalog.refreshTable(f"{namespace}.{table}")
     set_properties(spark, namespace, table, {**props, **_note_props(note)})
     return name
+
+
+def create_upsert_table(
+    rows: DataFrame,
+    namespace: str,
+    table: str,
+    keys: Sequence[str],
+    note: str,
+    order: str | None = None,
+    buckets: int = 16,
+) -> str:
+    """Create (or replace) a keyed table laid out for ``upsert_by_key``: one
+    row per key (the newest by ``order``; without it keys must be unique),
+    partitioned by the key's hash bucket."""
+    if order is None:
+        check_unique_key(rows, keys)
+        first = rows
+    else:
+        first = newest_per_key(rows, keys, order)
+    return publish(
+        first.withColumn(BUCKET_COLUMN, bucket_of(keys, buckets)),
+        namespace, table, note, partition_by=[BUCKET_COLUMN],
+        properties={KEY_PROPERTY: ",".join(keys), BUCKETS_PROPERTY: str(buckets)},
+    )
+
+
+def read_keyed(spark: SparkSession, namespace: str, table: str) -> DataFrame:
+    """A published table without its internal bucket column."""
+    df = spark.table(qualified(namespace, table))
+    return df.drop(BUCKET_COLUMN) if BUCKET_COLUMN in df.columns else df
