@@ -257,7 +257,7 @@ def _marker_null(expr: str) -> str:
 
 _HOUSE_LIST = ", ".join(f"'{h}'" for h in P.HOUSES)
 
-def _clean_entities_sql(table: str) -> str:
+def clean_entities_sql(table: str) -> str:
     return f"""
 SELECT {_trim('Name')} AS Name,
        CASE WHEN {_trim('Name')} = 'Quillon Abernathe Yarrowby' THEN 'Male' ELSE {_trim('Gender')} END AS Gender,
@@ -275,9 +275,9 @@ WHERE House IN ({_HOUSE_LIST})
 """
 
 
-CLEAN_ENTITIES_SQL = _clean_entities_sql("roster")
+CLEAN_ENTITIES_SQL = clean_entities_sql("roster")
 
-CLEAN_HOLDOUT_ENTITIES_SQL = _clean_entities_sql("roster_holdout")
+CLEAN_HOLDOUT_ENTITIES_SQL = clean_entities_sql("roster_holdout")
 
 CLEAN_FOR_SCORING_SQL = f"""
 SELECT {_trim('Name')} AS Name,
