@@ -114,6 +114,7 @@ def publish(
     buckets: int | None = None,
     partition_by: Sequence[str] | None = None,
     properties: dict[str, str] | None = None,
+    options: dict[str, str] | None = None,
 ) -> str:
     """Create ``namespace`` if absent, then replace ``namespace.table`` as a whole
     with the rows of ``df`` and attach ``note`` to the write.
@@ -130,6 +131,8 @@ def publish(
         .mode("overwrite")
         .option("path", table_location(spark, namespace, table))
     )
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
@@ -141,15 +144,16 @@ def publish(
     return name
 
 
-def check_unique_key(df: DataFrame, keys: Sequence[str]) -> None:
-    """Fail when any key column is NULL or a key occurs twice.
+def check_unique_key(df: DataFrame, keys: Sequence[str], allow_null: bool = False) -> None:
+    """Fail when a key occurs twice or (unless ``allow_null``) is NULL.
 
     One aggregation with map-side combining; at most one offending key reaches
     the driver.
     """
     any_null = F.lit(False)
     for k in keys:
-        any_null = any_null | F.col(k).isNull()
+        if not allow_null:
+            any_null = any_null | F.col(k).isNull()
     offending = (
         df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
         .where(any_null | (F.col("_rows") > 1))
@@ -240,6 +244,7 @@ def upsert_by_key(
     order: str | None = None,
     seed: DataFrame | None = None,
     buckets: int = 16,
+    allow_null_key: bool = False,
 ) -> str:
     """Merge ``updates`` into ``namespace.table`` by ``keys``, inserting new keys
     and deleting nothing.
@@ -259,11 +264,11 @@ def upsert_by_key(
     name = qualified(namespace, table)
     columns = updates.columns
     if order is None:
-        check_unique_key(updates, keys)
+        check_unique_key(updates, keys, allow_null_key)
     if not table_exists(spark, namespace, table):
         if seed is None:
             raise ValueError(f"{namespace}.{table} does not exist and no seed rows were given")
-        create_upsert_table(seed.select(*columns), namespace, table, keys, note, order, buckets)
+        create_upsert_table(seed.select(*columns), namespace, table, keys, note, order, buckets, allow_null_key)
     props = table_properties(spark, namespace, table)
     buckets = int(props.get(BUCKETS_PROPERTY, buckets))
     tagged = updates.select(*columns).withColumn(BUCKET_COLUMN, bucket_of(keys, buckets))
@@ -281,16 +286,9 @@ def upsert_by_key(
     stage = f"{table}__staging"
     publish(merged.repartition(BUCKET_COLUMN), namespace, stage, f"staging for {note}", partition_by=[BUCKET_COLUMN])
     staged = spark.table(qualified(namespace, stage))
-    (
-        staged.select(*spark.table(name).columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(table_location(spark, namespace, table))
-    )
-    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive":
-        # A metastore that tracks partitions must learn about newly written buckets.
-        spark.catalog.recoverPartitions(f"{namespace}.{table}")
+    # The table was created with dynamic partition overwrite: only the
+    # buckets present in the staged rows are replaced (and new ones added).
+    staged.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(f"{namespace}.{table}")
     set_properties(spark, namespace, table, {**props, **_note_props(note)})
     return name
@@ -304,12 +302,13 @@ def create_upsert_table(
     note: str,
     order: str | None = None,
     buckets: int = 16,
+    allow_null_key: bool = False,
 ) -> str:
     """Create (or replace) a keyed table laid out for ``upsert_by_key``: one
     row per key (the newest by ``order``; without it keys must be unique),
     partitioned by the key's hash bucket."""
     if order is None:
-        check_unique_key(rows, keys)
+        check_unique_key(rows, keys, allow_null_key)
         first = rows
     else:
         first = newest_per_key(rows, keys, order)
@@ -317,6 +316,7 @@ def create_upsert_table(
         first.withColumn(BUCKET_COLUMN, bucket_of(keys, buckets)),
         namespace, table, note, partition_by=[BUCKET_COLUMN],
         properties={KEY_PROPERTY: ",".join(keys), BUCKETS_PROPERTY: str(buckets)},
+        options={"partitionOverwriteMode": "dynamic"},
     )
 
 
