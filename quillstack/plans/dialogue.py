@@ -196,3 +196,75 @@ SELECT s.Character, lines, roster_ids FROM s JOIN r ON s.Character = r.Character
 """
 
 PREVIEW_ROWS_SQL = "SELECT script, line_no, Character, Sentence FROM script_lines ORDER BY script, line_no LIMIT 100"
+
+
+def speaker_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve each speaker of each script to the roster character meant.
+
+    Per (script, speaker key), in order:
+
+    1. ``full_name``: the key equals exactly one roster name key (trimmed,
+       lower-cased Name).
+    2. ``script_context``: a first-name-only key (``willa``) whose first name
+       is shared by exactly one full-name speaker of the same script that is
+       itself a roster character: in that script the short form means them.
+    3. ``first_name``: exactly one roster character has that first name.
+    4. ``ambiguous``: several candidates remain (their count is reported;
+       none is picked). 5. ``unmatched``: no candidate.
+
+    Output: script, Character (speaker key), lines, resolution, candidates
+    and the resolved roster Name (trimmed, as stored) when unique. Every side
+    is reduced to one row per key before its join, so joins move distinct
+    names, not lines.
+    """
+    keyed = speaker_lines(read_script_lines(spark, data_dir).select("script", "Character")).where(
+        F.col("Character").isNotNull()
+    )
+    speakers = counts.count_by_keys(keyed, ["script", "Character"], "lines")
+    names = (
+        read_roster(spark, data_dir).select(text.strip_spaces("Name").alias("name"))
+        .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct()
+        .withColumn("full_key", F.lower("name"))
+        .withColumn("first_key", F.lower(F.split("name", " ").getItem(0)))
+    )
+    by_full = names.groupBy("full_key").agg(
+        F.count_distinct("name").alias("full_candidates"), F.min("name").alias("full_name")
+    )
+    by_first = names.groupBy("first_key").agg(
+        F.count_distinct("name").alias("first_candidates"), F.min("name").alias("first_name")
+    )
+    with_full = speakers.join(by_full, speakers["Character"] == by_full["full_key"], "left")
+    # Full-name speakers of each script that are unique roster characters,
+    # grouped by their first name.
+    in_script = (
+        with_full.where(F.col("full_candidates") == 1)
+        .select(F.col("script").alias("ctx_script"), F.lower(F.split("full_name", " ").getItem(0)).alias("ctx_key"),
+                "full_name")
+        .groupBy("ctx_script", "ctx_key")
+        .agg(F.count_distinct("full_name").alias("ctx_candidates"), F.min("full_name").alias("ctx_name"))
+    )
+    joined = (
+        with_full.join(by_first, with_full["Character"] == by_first["first_key"], "left")
+        .join(in_script, (F.col("script") == F.col("ctx_script")) & (F.col("Character") == F.col("ctx_key")), "left")
+    )
+    full_n = F.coalesce(F.col("full_candidates"), F.lit(0))
+    ctx_n = F.coalesce(F.col("ctx_candidates"), F.lit(0))
+    first_n = F.coalesce(F.col("first_candidates"), F.lit(0))
+    resolution = (
+        F.when(full_n == 1, F.lit("full_name"))
+        .when(full_n > 1, F.lit("ambiguous"))
+        .when(ctx_n == 1, F.lit("script_context"))
+        .when(first_n == 1, F.lit("first_name"))
+        .when(first_n > 1, F.lit("ambiguous"))
+        .otherwise(F.lit("unmatched"))
+    )
+    candidates = F.when(full_n > 0, full_n).when(ctx_n > 0, ctx_n).otherwise(first_n)
+    resolved = (
+        F.when(full_n == 1, F.col("full_name"))
+        .when((full_n == 0) & (ctx_n == 1), F.col("ctx_name"))
+        .when((full_n == 0) & (ctx_n == 0) & (first_n == 1), F.col("first_name"))
+    )
+    return joined.select(
+        "script", "Character", "lines", resolution.alias("resolution"),
+        candidates.cast("long").alias("candidates"), resolved.alias("Name"),
+    )

@@ -8,6 +8,8 @@ profiles and counts aggregate (with map-side partial aggregation).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +44,12 @@ def clean_entities_frame(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_for_scoring_frame(raw: DataFrame) -> DataFrame:
+def clean_for_scoring_frame(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Cleaning recipe for rows to be scored: no house filter and no House or
-    eye colour; otherwise as the main recipe."""
+    eye colour; otherwise as the main recipe. ``carry`` names extra columns
+    passed through untouched after the nine cleaned ones."""
     return (
-        raw.transform(cleaning.select_columns, P.SCORING_ENTITY_COLUMNS)
+        raw.transform(cleaning.select_columns, [*P.SCORING_ENTITY_COLUMNS, *carry])
         .transform(cleaning.rename_columns, P.RENAMES)
         .transform(cleaning.trim_columns, P.SCORING_CLEAN_COLUMNS)
         .transform(cleaning.override_by_key, P.GENDER_FIX_KEY, P.GENDER_FIX_COLUMN, P.GENDER_FIXES)
