@@ -1,0 +1,93 @@
+"""Every job with reference SQL returns the same rows (as a multiset) as that
+SQL run by DuckDB over the same delivered tables, on the smallest scale and
+on the table copy with NULLs, repeats and repeated keys."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same
+from quillstack.plans import affiliations, dialogue, features, roster, scoring, signs, updates
+
+PAIRS = [
+    (signs.sign_distribution, signs.SIGN_COUNTS_SQL),
+    (signs.extract_day, signs.EXTRACT_DAY_SQL),
+    (signs.extract_month, signs.EXTRACT_MONTH_SQL),
+    (signs.sign_from_month_name, signs.SIGN_FROM_MONTH_NAME_SQL),
+    (signs.sign_from_month_number, signs.SIGN_FROM_MONTH_NUMBER_SQL),
+    (signs.derive_sign_feature, signs.SIGN_FEATURE_SQL),
+    (signs.sign_table_disagreement, signs.SIGN_TABLE_DISAGREEMENT_SQL),
+    (signs.birth_parse_coverage, signs.BIRTH_PARSE_COVERAGE_SQL),
+    (signs.sign_by_house, signs.SIGN_BY_HOUSE_SQL),
+    (roster.roster_read, roster.ROSTER_READ_SQL),
+    (roster.clean_entities, roster.CLEAN_ENTITIES_SQL),
+    (roster.clean_for_scoring, roster.CLEAN_FOR_SCORING_SQL),
+    (roster.allowed_house_rows, roster.ALLOWED_HOUSE_ROWS_SQL),
+    (roster.roster_core_columns, roster.ROSTER_CORE_COLUMNS_SQL),
+    (roster.roster_renamed, roster.ROSTER_RENAMED_SQL),
+    (roster.roster_trimmed, roster.ROSTER_TRIMMED_SQL),
+    (roster.roster_gender_corrected, roster.ROSTER_GENDER_CORRECTED_SQL),
+    (roster.roster_markers_nulled, roster.ROSTER_MARKERS_NULLED_SQL),
+    (roster.roster_patronus_placeholders, roster.ROSTER_PATRONUS_PLACEHOLDERS_SQL),
+    (roster.roster_house_nulled, roster.ROSTER_HOUSE_NULLED_SQL),
+    (roster.birth_rewritten, roster.BIRTH_REWRITTEN_SQL),
+    (roster.birth_vague_masked, roster.BIRTH_VAGUE_MASKED_SQL),
+    (roster.clean_dates, roster.CLEAN_DATES_SQL),
+    (roster.roster_dedupe, roster.ROSTER_DEDUPE_SQL),
+    (roster.house_filter_rejects, roster.HOUSE_FILTER_REJECTS_SQL),
+    (roster.house_gender_counts_raw, roster.HOUSE_GENDER_COUNTS_RAW_SQL),
+    (roster.house_gender_counts_clean, roster.HOUSE_GENDER_COUNTS_CLEAN_SQL),
+    (roster.roster_holdout_overlap, roster.ROSTER_HOLDOUT_OVERLAP_SQL),
+    (roster.roster_column_profile, roster.ROSTER_COLUMN_PROFILE_SQL),
+    (dialogue.script_files_read, dialogue.SCRIPT_FILES_READ_SQL),
+    (dialogue.normalize_key, dialogue.NORMALIZE_KEY_SQL),
+    (dialogue.keyword_counts, dialogue.SPEAKER_SCRIPT_MENTIONS_SQL),
+    (dialogue.union_all, dialogue.STACKED_MENTIONS_SQL),
+    (dialogue.merge_counts, dialogue.SPEAKER_MENTIONS_ALL_SQL),
+    (dialogue.filter_any_positive, dialogue.SPEAKER_MENTIONS_SQL),
+    (dialogue.mention_report, dialogue.SPEAKER_MENTIONS_SQL),
+    (dialogue.top_speakers, dialogue.TOP_SPEAKERS_SQL),
+    (dialogue.keyword_totals_by_script, dialogue.SCRIPT_TOTALS_SQL),
+    (dialogue.script_line_dedupe, dialogue.SCRIPT_LINE_DEDUPE_SQL),
+    (dialogue.speaker_roster_link, dialogue.SPEAKER_ROSTER_LINK_SQL),
+    (dialogue.preview_rows, dialogue.PREVIEW_ROWS_SQL),
+    (features.astro_training_table, features.TRAINING_TABLE_SQL),
+    (features.table_publish, features.PUBLISHED_CLEAN_ROSTER_SQL),
+    (features.roster_clean_publish, features.LIGHT_ROSTER_SQL),
+    (features.feature_table_create, features.USABLE_SIGNS_SQL),
+    (features.feature_table_overwrite, features.HOLDOUT_USABLE_SIGNS_SQL),
+    (features.feature_lookup, features.FEATURE_LOOKUP_SQL),
+    (features.training_set, features.TRAINING_SET_SQL),
+    (features.roster_key_conflicts, features.KEY_CONFLICTS_SQL),
+    (scoring.rows_to_json, scoring.PAYLOADS_SQL),
+    (scoring.json_to_rows, scoring.PAYLOAD_ROWS_SQL),
+    (scoring.batch_score, scoring.HOLDOUT_PREDICTIONS_SQL),
+    (scoring.validation_scoring, scoring.HOLDOUT_PREDICTIONS_SQL),
+    (scoring.payload_quarantine, scoring.INVALID_PAYLOADS_SQL),
+    (scoring.score_response_parse, scoring.PREDICTED_HOUSES_SQL),
+    (scoring.served_model_accuracy, scoring.MODEL_ACCURACY_SQL),
+    (scoring.score_requests_daily, scoring.DAILY_REQUESTS_SQL),
+    (updates.roster_updates_upsert, updates.MERGED_ROSTER_SQL),
+    (updates.roster_update_diff, updates.ROSTER_UPDATE_DIFF_SQL),
+    (updates.sign_feature_upsert, updates.UPSERTED_SIGNS_SQL),
+    (affiliations.loyalty_affiliation_counts, affiliations.AFFILIATION_COUNTS_SQL),
+    (affiliations.affiliation_components, affiliations.AFFILIATION_COMPONENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_job_matches_reference_sql(spark, job, sql, folder):
+    import os
+
+    from conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_flagship_counts_sum_to_cleaned_rows(spark, sf001):
+    dist = signs.sign_distribution(spark, sf001).collect()
+    assert len(dist) <= 13
+    assert sum(r["count"] for r in dist) == roster.clean_entities(spark, sf001).count()
+    assert {r["Astro"] for r in dist} - {None} <= set(signs.dates.SIGNS_LOWER)
