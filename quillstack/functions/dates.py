@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Full English month names, January to December, as matched in lower-cased text.
@@ -58,6 +58,29 @@ def day_of_month(text: str | Column) -> Column:
     return F.coalesce(*found).try_cast("int")
 
 
+# The last space- or comma-delimited token of the text that contains a month
+# name. The greedy prefix makes the match start as late as possible.
+_LAST_MONTH_TOKEN = (
+    r"(?s).*(?:^|[ ,])([^ ,]*(?:" + "|".join(MONTH_NAMES) + r")[^ ,]*)"
+)
+
+
+def last_month_token(text: str | Column) -> Column:
+    """The last space- or comma-delimited piece of the lower-cased text that
+    contains a month name; the empty string when none does."""
+    return F.regexp_extract(F.lower(F.trim(_col(text))), _LAST_MONTH_TOKEN, 1)
+
+
+def month_of_token(piece: str | Column) -> Column:
+    """Calendar number of the first month, in calendar order, whose name the
+    piece contains; NULL when none."""
+    p = _col(piece)
+    out = None
+    for number, m in enumerate(MONTH_NAMES, start=1):
+        out = (F.when if out is None else out.when)(F.contains(p, F.lit(m)), F.lit(number))
+    return out
+
+
 def month_name(text: str | Column) -> Column:
     """Lower-case English month name found in free text, or NULL.
 
@@ -65,7 +88,18 @@ def month_name(text: str | Column) -> Column:
     the first month, in calendar order, whose full name it contains (so
     ``maybe`` is May and ``Dec.`` is nothing); the result is the month of the
     last piece that has one. A range therefore yields the month of its end.
+
+    One regular expression finds that last piece and a ``CASE`` in calendar
+    order names its month, both inside generated code.
     """
+    names = F.array(*[F.lit(m) for m in MONTH_NAMES])
+    return F.get(names, month_of_token(last_month_token(text)) - 1)
+
+
+def month_name_by_pieces(text: str | Column) -> Column:
+    """``month_name`` written as array functions over the split pieces: the
+    same rule, stated piece by piece (slower; kept as the executable
+    statement of the rule)."""
     pieces = F.split(F.lower(F.trim(_col(text))), "[ ,]")
     names = F.array(*[F.lit(m) for m in MONTH_NAMES])
     per_piece = F.transform(
@@ -109,7 +143,26 @@ def sign_from_text(
 ) -> Column:
     """Zodiac sign of a free-text date: ``day_of_month`` and ``month_name``
     bucketed by ``cutoffs`` into ``labels``; NULL when either part is missing."""
-    return sign_of(day_of_month(text), month_number(month_name(text)), cutoffs, labels)
+    return sign_of(day_of_month(text), month_of_token(last_month_token(text)), cutoffs, labels)
+
+
+def with_sign(
+    df: DataFrame,
+    text: str,
+    name: str,
+    cutoffs: Sequence[int] = MAIN_CUTOFFS,
+    labels: Sequence[str] = SIGNS_LOWER,
+) -> DataFrame:
+    """Add the sign of free-text column ``text`` as ``name``.
+
+    Day and month are parsed once in their own projection, then bucketed, so
+    the parse is not repeated inside the bucketing expression.
+    """
+    keep = [F.col(c) for c in df.columns if c != name]
+    parsed = df.select(*keep, day_of_month(text).alias("_sign_day"), last_month_token(text).alias("_sign_piece"))
+    return parsed.select(
+        *keep, sign_of("_sign_day", month_of_token("_sign_piece"), cutoffs, labels).alias(name)
+    )
 
 
 def main_sign(text: str | Column) -> Column:

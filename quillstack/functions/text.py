@@ -43,6 +43,29 @@ def contains_any(c: str | Column, needles: Iterable[str]) -> Column:
     return out if out is not None else F.lit(False)
 
 
+def null_markers(c: str | Column, markers: Iterable[str]) -> Column:
+    """NULL where the value is exactly one of ``markers`` (case-sensitive)."""
+    col = _col(c)
+    return F.when(~col.isin(list(markers)), col)
+
+
+def markers_as(c: str | Column, markers: Iterable[str], placeholder: str) -> Column:
+    """``placeholder`` where the value is exactly one of ``markers``; a real
+    NULL stays NULL."""
+    col = _col(c)
+    return F.when(col.isin(list(markers)), F.lit(placeholder)).otherwise(col)
+
+
+def override_where(key: str | Column, target: str | Column, mapping: Mapping[str, str]) -> Column:
+    """``target``, replaced by the mapped value where ``key`` equals a mapped
+    key exactly (whatever the old value, NULL included)."""
+    out = _col(target)
+    k = _col(key)
+    for old, new in mapping.items():
+        out = F.when(k == F.lit(old), F.lit(new)).otherwise(out)
+    return out
+
+
 def replace_literals(c: str | Column, rules: Sequence[tuple[str, str]]) -> Column:
     """Apply literal find-and-replace rules in order; each replaces every
     occurrence, ignoring word boundaries. NULL stays NULL."""

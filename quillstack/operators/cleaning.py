@@ -50,16 +50,13 @@ def trim_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 def override_by_key(df: DataFrame, key: str, column: str, mapping: Mapping[str, str]) -> DataFrame:
     """Set ``column`` to a fixed value on rows whose ``key`` equals a mapped
     key exactly (whatever the old value, NULL included)."""
-    out: Column = F.col(column)
-    for k, v in mapping.items():
-        out = F.when(F.col(key) == F.lit(k), F.lit(v)).otherwise(out)
-    return df.withColumn(column, out)
+    return df.withColumn(column, text.override_where(key, column, mapping))
 
 
 def markers_to_null(df: DataFrame, columns: Sequence[str], markers: Iterable[str]) -> DataFrame:
     """Turn whole-value, case-sensitive ``markers`` into NULL in ``columns``."""
     values = list(markers)
-    return df.withColumns({c: F.when(~text.is_one_of(c, values), F.col(c)) for c in columns})
+    return df.withColumns({c: text.null_markers(c, values) for c in columns})
 
 
 def markers_to_placeholder(
@@ -68,9 +65,7 @@ def markers_to_placeholder(
     """Replace whole-value ``markers`` by the string ``placeholder``; a real
     NULL stays NULL, so the result can hold both."""
     values = list(markers)
-    return df.withColumns({
-        c: F.when(text.is_one_of(c, values), F.lit(placeholder)).otherwise(F.col(c)) for c in columns
-    })
+    return df.withColumns({c: text.markers_as(c, values, placeholder) for c in columns})
 
 
 def null_when(df: DataFrame, column: str, conditions: Mapping[str, Iterable[str]]) -> DataFrame:

@@ -79,7 +79,7 @@ def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_roster(spark, data_dir, "roster_holdout")
     stored = text.strip_spaces("House")
     labelled = raw.withColumn("_label", F.when(stored.isin(P.HOUSES), stored))
-    return clean_for_scoring_frame(labelled, carry=["_label"]).withColumn("Astro", dates.main_sign("Birth"))
+    return dates.with_sign(clean_for_scoring_frame(labelled, carry=["_label"]), "Birth", "Astro")
 
 
 def predict_holdout(spark: SparkSession, data_dir: str, model: PipelineModel) -> DataFrame:

@@ -27,34 +27,44 @@ def read_roster(spark: SparkSession, data_dir: str, table: str = "roster") -> Da
     return read_table(spark, data_dir, table, required=P.ENTITY_COLUMNS).select(*ROSTER_COLUMNS)
 
 
+def _recipe(
+    raw: DataFrame,
+    columns: Sequence[str],
+    marker_columns: Sequence[str],
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Select ``columns`` (renamed), trim them, apply the gender correction
+    on the trimmed name, then null the markers in ``marker_columns``: the
+    cleaning steps composed as column expressions into one projection."""
+    exprs = {P.RENAMES.get(c, c): text.strip_spaces(c) for c in columns}
+    exprs[P.GENDER_FIX_COLUMN] = text.override_where(
+        exprs[P.GENDER_FIX_KEY], exprs[P.GENDER_FIX_COLUMN], P.GENDER_FIXES
+    )
+    for c in marker_columns:
+        exprs[c] = text.null_markers(exprs[c], P.MARKERS)
+    return raw.select(*[e.alias(n) for n, e in exprs.items()], *carry)
+
+
 def clean_entities_frame(raw: DataFrame) -> DataFrame:
-    """Main cleaning recipe over raw roster rows.
+    """Main cleaning recipe over raw roster rows: keep the four houses as
+    stored, select and rename the 11 used columns, trim, correct one gender,
+    null the markers.
 
     Order matters: the house filter sees the stored value (padded or re-cased
     houses are dropped), the gender correction sees trimmed names, and the
-    markers are matched after trimming.
+    markers are matched after trimming. The steps are the column rules of
+    ``quillstack.operators.cleaning`` composed into one filter and one
+    projection.
     """
-    return (
-        raw.transform(cleaning.filter_allowlist, "House", P.HOUSES)
-        .transform(cleaning.select_columns, P.ENTITY_COLUMNS)
-        .transform(cleaning.rename_columns, P.RENAMES)
-        .transform(cleaning.trim_columns, P.CLEAN_COLUMNS)
-        .transform(cleaning.override_by_key, P.GENDER_FIX_KEY, P.GENDER_FIX_COLUMN, P.GENDER_FIXES)
-        .transform(cleaning.markers_to_null, P.MARKER_COLUMNS, P.MARKERS)
-    )
+    kept = raw.where(text.is_one_of("House", P.HOUSES))
+    return _recipe(kept, P.ENTITY_COLUMNS, P.MARKER_COLUMNS)
 
 
 def clean_for_scoring_frame(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Cleaning recipe for rows to be scored: no house filter and no House or
     eye colour; otherwise as the main recipe. ``carry`` names extra columns
     passed through untouched after the nine cleaned ones."""
-    return (
-        raw.transform(cleaning.select_columns, [*P.SCORING_ENTITY_COLUMNS, *carry])
-        .transform(cleaning.rename_columns, P.RENAMES)
-        .transform(cleaning.trim_columns, P.SCORING_CLEAN_COLUMNS)
-        .transform(cleaning.override_by_key, P.GENDER_FIX_KEY, P.GENDER_FIX_COLUMN, P.GENDER_FIXES)
-        .transform(cleaning.markers_to_null, P.SCORING_MARKER_COLUMNS, P.MARKERS)
-    )
+    return _recipe(raw, P.SCORING_ENTITY_COLUMNS, P.SCORING_MARKER_COLUMNS, carry)
 
 
 def clean_dates_frame(df: DataFrame, column: str = "Birth") -> DataFrame:

@@ -18,7 +18,7 @@ from quillstack.plans.roster import CLEAN_ENTITIES_SQL, clean_entities, read_ros
 
 def sign_feature_frame(cleaned: DataFrame, key: str = "Name", birth: str = "Birth", name: str = "Astro") -> DataFrame:
     """(key, sign) for every cleaned row, repeats included."""
-    return cleaned.select(F.col(key), dates.main_sign(birth).alias(name))
+    return dates.with_sign(cleaned.select(key, birth), birth, name).select(key, name)
 
 
 def extract_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +33,15 @@ def extract_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sign_from_month_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id, stored Birth and its lower-case sign from the main cut-offs."""
-    return read_roster(spark, data_dir).select("Id", "Birth", dates.main_sign("Birth").alias("sign"))
+    return dates.with_sign(read_roster(spark, data_dir).select("Id", "Birth"), "Birth", "sign")
 
 
 def sign_from_month_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id, stored Birth and its capitalised sign from the alternate cut-offs."""
-    return read_roster(spark, data_dir).select("Id", "Birth", dates.alternate_sign("Birth").alias("sign"))
+    return dates.with_sign(
+        read_roster(spark, data_dir).select("Id", "Birth"), "Birth", "sign",
+        dates.ALTERNATE_CUTOFFS, dates.SIGNS_CAPITALISED,
+    )
 
 
 def derive_sign_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def sign_by_house(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned characters per (House, Astro)."""
     cleaned = clean_entities(spark, data_dir)
     return (
-        cleaned.select("House", dates.main_sign("Birth").alias("Astro"))
+        dates.with_sign(cleaned.select("House", "Birth"), "Birth", "Astro")
         .groupBy("House", "Astro").agg(F.count(F.lit(1)).alias("count"))
     )
 
@@ -68,7 +71,7 @@ def sign_table_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = read_roster(spark, data_dir).select(
         "Id", "Birth",
         dates.day_of_month("Birth").alias("_day"),
-        dates.month_number(dates.month_name("Birth")).alias("_month"),
+        dates.month_of_token(dates.last_month_token("Birth")).alias("_month"),
     )
     both = parsed.select(
         "Id", "Birth",

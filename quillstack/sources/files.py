@@ -71,6 +71,10 @@ def stream_path(path: str) -> str:
     return path
 
 
+# (application id, path, required columns) already checked in this process.
+_CHECKED: set[tuple[str, str, tuple[str, ...]]] = set()
+
+
 class MissingColumnsError(ValueError):
     """A delivered file lacks columns the jobs need."""
 
@@ -92,11 +96,14 @@ def read_parquet_declared(
 ) -> DataFrame:
     """Read Parquet with a declared schema after checking the file's own columns.
 
-    Only the footers are read for the check. Columns beyond the declared ones
-    are not read at all (they are pruned at the scan).
+    Only the footers are read for the check, once per path and application.
+    Columns beyond the declared ones are not read at all (pruned at the scan).
     """
-    stored = spark.read.parquet(path).columns
-    require_columns(stored, required if required is not None else schema.fieldNames(), path)
+    needed = tuple(required if required is not None else schema.fieldNames())
+    key = (spark.sparkContext.applicationId, path, needed)
+    if key not in _CHECKED:
+        require_columns(spark.read.parquet(path).columns, needed, path)
+        _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -103,3 +103,18 @@ def test_vague_markers_are_literal(spark):
     out = [r[0] for r in clean_dates_frame(df).collect()]
     assert out == ["null", "a-b", "PRE 1990"]
     assert P.VAGUE_DATE_MARKERS[0] == DASH
+
+
+def test_month_regex_equals_piecewise_rule(spark, sf001, odd):
+    from quillstack.plans.roster import read_roster
+
+    for folder in (sf001, odd):
+        df = read_roster(spark, folder).select("Birth")
+        diff = df.where(~dates.month_name("Birth").eqNullSafe(dates.month_name_by_pieces("Birth")))
+        assert diff.count() == 0
+    tricky = spark.createDataFrame(
+        [("march,june",), ("x junejuly y",), ("decembermay",), ("a\\nmay b",), (",,may,,",), ("mayo june",)],
+        "Birth string",
+    )
+    got = tricky.select(dates.month_name("Birth").alias("a"), dates.month_name_by_pieces("Birth").alias("b"))
+    assert all(r["a"] == r["b"] for r in got.collect())
