@@ -67,12 +67,14 @@ def astro_training_table(
         feat.rows_of_keys(cleaned, conflicting, KEY), namespace, "training_rejects",
         "cleaned roster rows whose Name is NULL or has conflicting rows",
     )
+    # Both feature tables hold one row per non-NULL Name of the grouping above.
     char_name = catalog.create_keyed_table(
-        characters, namespace, CHARACTER_TABLE, [KEY], "cleaned characters keyed by Name", buckets=buckets,
+        characters, namespace, CHARACTER_TABLE, [KEY], "cleaned characters keyed by Name",
+        buckets=buckets, keys_proven=True,
     )
     sign_rows = sign_feature_frame(spark.table(char_name))
     sign_name = catalog.create_keyed_table(
-        sign_rows, namespace, SIGN_TABLE, [KEY], "birth sign per Name", buckets=buckets,
+        sign_rows, namespace, SIGN_TABLE, [KEY], "birth sign per Name", buckets=buckets, keys_proven=True,
     )
     training = feat.create_training_set(
         spark, spark.table(char_name),

@@ -172,14 +172,18 @@ def create_keyed_table(
     keys: Sequence[str],
     note: str,
     buckets: int | None = None,
+    keys_proven: bool = False,
 ) -> str:
     """Create and fill a table whose ``keys`` are its declared primary key.
 
     Keys are checked before anything is written, so bad rows create no table.
+    ``keys_proven`` skips that extra pass when the rows come straight from a
+    grouping by the key with NULL keys removed, which makes them unique.
     With ``buckets``, rows are bucketed and sorted by the key: later lookups
     and joins between tables bucketed the same way need no shuffle.
     """
-    check_unique_key(df, keys)
+    if not keys_proven:
+        check_unique_key(df, keys)
     return publish(
         df, namespace, table, note,
         bucket_by=list(keys) if buckets else None, buckets=buckets,

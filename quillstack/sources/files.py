@@ -75,6 +75,11 @@ def stream_path(path: str) -> str:
 _CHECKED: set[tuple[str, str, tuple[str, ...]]] = set()
 
 
+# A null marker that never occurs in text: with it, the CSV reader turns only
+# truly empty fields into NULL and keeps a quoted "" as the empty string.
+_NEVER = "\u0000"
+
+
 class MissingColumnsError(ValueError):
     """A delivered file lacks columns the jobs need."""
 
@@ -119,6 +124,7 @@ def read_delimited(
     sep: str = ";",
     required: Sequence[str] | None = None,
     multi_line: bool = True,
+    escape: str = '"',
 ) -> DataFrame:
     """Read ``sep``-delimited text files with a header row.
 
@@ -126,12 +132,16 @@ def read_delimited(
     (the CSV reader's white-space trimming is switched off) and nothing is
     inferred. With a declared ``schema`` the header is still checked, so a
     file lacking a required column fails instead of being read as NULLs.
-    Quoted values may span lines.
+    Quoted values may span lines; a quote inside a quoted value is written
+    twice (``escape``). An empty field is NULL while a quoted empty value
+    (``""``) stays the empty string.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
     reader = (
         spark.read.option("header", True)
         .option("sep", sep)
+        .option("escape", escape)
+        .option("nullValue", _NEVER)
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -153,6 +163,7 @@ def read_delimited_corpus(
     columns: Sequence[str],
     sep: str = ";",
     source_column: str = "source_file",
+    escape: str = '"',
 ) -> DataFrame:
     """Read many delimited files of one shape as a single corpus in one job.
 
@@ -166,6 +177,8 @@ def read_delimited_corpus(
     df = (
         spark.read.option("header", True)
         .option("sep", sep)
+        .option("escape", escape)
+        .option("nullValue", _NEVER)
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -175,3 +188,20 @@ def read_delimited_corpus(
         .csv(path_list)
     )
     return df.select(*columns, F.col("_metadata.file_path").alias(source_column))
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = ";", partition_by: Sequence[str] | None = None) -> None:
+    """Write ``df`` as ``sep``-delimited text with a header, in the layout the
+    readers above read back unchanged: outer spaces kept, quotes doubled,
+    NULL as an empty field and the empty string as ``""``."""
+    writer = (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("sep", sep)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
