@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quillstack.functions import text
 from quillstack.operators import cleaning, counts
 from quillstack.plans import presets as P
-from quillstack.plans.roster import read_roster
+from quillstack.plans.roster import clean_entities, read_roster
 from quillstack.sources.files import read_delimited_corpus, read_table
 
 
@@ -268,3 +268,34 @@ def speaker_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         "script", "Character", "lines", resolution.alias("resolution"),
         candidates.cast("long").alias("candidates"), resolved.alias("Name"),
     )
+
+
+def house_mentions_by_speaker_house(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per house of the speaking character, how many lines mention each house:
+    do characters talk about their own house more than about others?
+
+    Speakers are resolved to roster characters as in ``speaker_name_resolution``;
+    a character's house is its cleaned House when all its cleaned rows agree.
+    Lines are first counted per (script, speaker key) and characters reduced
+    to one row per name, so both joins move aggregated rows only. Lines of
+    unresolved speakers, or of characters without one house, are left out.
+    """
+    lines = speaker_lines(read_script_lines(spark, data_dir).select("script", "Character", "Sentence")).where(
+        F.col("Character").isNotNull()
+    )
+    flags = text.mention_flags("Sentence", P.HOUSE_KEYWORDS)
+    per_speaker = lines.groupBy("script", "Character").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.sum(f).cast("long").alias(a) for a, f in flags.items()]
+    )
+    resolved = speaker_name_resolution(spark, data_dir).where(F.col("Name").isNotNull()).select(
+        "script", "Character", "Name"
+    )
+    houses = (
+        clean_entities(spark, data_dir).where(F.col("Name").isNotNull())
+        .groupBy("Name").agg(F.min("House").alias("lo"), F.max("House").alias("hi"))
+        .where(F.col("lo") == F.col("hi")).select("Name", F.col("lo").alias("speaker_house"))
+    )
+    joined = per_speaker.join(resolved, ["script", "Character"]).join(houses, "Name")
+    return joined.groupBy("speaker_house").agg(
+        F.sum("lines").cast("long").alias("lines"), *[F.sum(a).cast("long").alias(a) for a in P.COUNTERS]
+    )

@@ -98,3 +98,26 @@ def test_speaker_resolution_matches_brute_force(spark, sf001):
     got = {(r["script"], r["Character"]): (r["lines"], r["resolution"], r["candidates"], r["Name"])
            for r in dialogue.speaker_name_resolution(spark, sf001).collect()}
     assert got == want
+
+
+def test_house_mentions_by_speaker_house_matches_brute_force(spark, sf001):
+    resolved = {(r["script"], r["Character"]): r["Name"]
+                for r in dialogue.speaker_name_resolution(spark, sf001).collect() if r["Name"] is not None}
+    houses = defaultdict(set)
+    for r in roster.clean_entities(spark, sf001).collect():
+        if r["Name"] is not None:
+            houses[r["Name"]].add(r["House"])
+    words = ["ashcombe", "brackenridge", "corvelle", "dunmarrow"]
+    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for r in table(sf001, "script_lines"):
+        name = resolved.get((r["script"], fold(r["Character"])))
+        if name is None or len(houses.get(name, ())) != 1:
+            continue
+        acc = want[next(iter(houses[name]))]
+        acc[0] += 1
+        low = (r["Sentence"] or "").lower() if r["Sentence"] is not None else None
+        for i, w in enumerate(words):
+            acc[i + 1] += int(low is not None and w in low)
+    got = {r["speaker_house"]: [r["lines"], r["cnt_A"], r["cnt_B"], r["cnt_C"], r["cnt_D"]]
+           for r in dialogue.house_mentions_by_speaker_house(spark, sf001).collect()}
+    assert got == dict(want)
