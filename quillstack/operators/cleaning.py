@@ -92,11 +92,13 @@ def normalize_key(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, text.fold_key(column))
 
 
-def drop_repeats(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Keep one copy of each repeated row.
-
-    When rows equal in ``key`` are known to be copies, only the key is hashed
-    and compared; otherwise whole rows are. Each task drops its own repeats
-    before the shuffle.
+def drop_repeats(df: DataFrame) -> DataFrame:
+    """Keep one copy of each repeated row (rows equal in every column, NULLs
+    comparing equal).
+
+    A hash aggregation keyed by the whole row: each task drops its own
+    repeats before the shuffle, and nothing is sorted. (Keeping the first row
+    per key instead would need a sort-based aggregation, because the other
+    columns would sit in variable-width aggregation buffers.)
     """
-    return df.dropDuplicates(list(key)) if key else df.distinct()
+    return df.distinct()

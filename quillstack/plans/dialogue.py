@@ -117,9 +117,9 @@ def keyword_totals_by_script(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def script_line_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One copy of each line loaded twice (rows equal in script and line_no
-    are copies, so only that key is compared)."""
-    return read_script_lines(spark, data_dir).transform(cleaning.drop_repeats, ["script", "line_no"])
+    """One copy of each line loaded twice; rows equal in script and line_no
+    are copies, so the result has one row per (script, line_no)."""
+    return read_script_lines(spark, data_dir).transform(cleaning.drop_repeats)
 
 
 def distinct_speakers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,11 +227,12 @@ def speaker_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("full_key", F.lower("name"))
         .withColumn("first_key", F.lower(F.split("name", " ").getItem(0)))
     )
+    # ``names`` is distinct, so counting rows counts candidates.
     by_full = names.groupBy("full_key").agg(
-        F.count_distinct("name").alias("full_candidates"), F.min("name").alias("full_name")
+        F.count(F.lit(1)).alias("full_candidates"), F.min("name").alias("full_name")
     )
     by_first = names.groupBy("first_key").agg(
-        F.count_distinct("name").alias("first_candidates"), F.min("name").alias("first_name")
+        F.count(F.lit(1)).alias("first_candidates"), F.min("name").alias("first_name")
     )
     with_full = speakers.join(by_full, speakers["Character"] == by_full["full_key"], "left")
     # Full-name speakers of each script that are unique roster characters,

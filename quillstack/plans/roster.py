@@ -176,8 +176,9 @@ def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roster_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One copy of each exported roster row (rows equal in Id are copies)."""
-    return read_roster(spark, data_dir).transform(cleaning.drop_repeats, ["Id"])
+    """One copy of each exported roster row; rows equal in Id are copies, so
+    the result has one row per Id."""
+    return read_roster(spark, data_dir).transform(cleaning.drop_repeats)
 
 
 def house_filter_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

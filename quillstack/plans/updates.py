@@ -78,7 +78,7 @@ def roster_update_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corrected Id and column: roster value, newest exported value and
     its export time, where the two differ (NULL-safe, exact)."""
     newest = newest_updates(read_updates(spark, data_dir))
-    base = read_roster(spark, data_dir).dropDuplicates(["Id"])
+    base = read_roster(spark, data_dir).distinct()
     columns = [c for c in ROSTER_COLUMNS if c != "Id"]
     joined = base.alias("o").join(newest.alias("n"), "Id")
     pairs = F.explode(F.array(*[
