@@ -7,10 +7,12 @@ progress (and any running state) in a checkpoint under the cluster's
 - Append jobs (cleaned roster ingest, held-out scoring) use the Parquet file
   sink, whose commit log makes each micro-batch land exactly once, so a stop
   and restart neither loses nor duplicates rows.
-- Stateful jobs (mention report, windowed call counts) keep running totals in
-  the state store and emit, per micro-batch, the full current value of every
-  key that changed; ``foreachBatch`` replaces those keys in the published
-  table. Replacing by key is idempotent, so a replayed batch changes nothing.
+- The mention report keeps running totals per speaker in the state store and
+  emits, per micro-batch, the full current value of every speaker that
+  changed; ``foreachBatch`` replaces those keys in the published table.
+  Replacing by key is idempotent, so a replayed batch changes nothing.
+- Windowed call counts use a watermark and append mode: each window is
+  written once, when no on-time call can change it any more.
 - The roster correction stream merges each micro-batch by Id keeping the
   newest export, which is order-independent and idempotent.
 
@@ -28,6 +30,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from quillstack.functions import text
@@ -218,11 +221,32 @@ def score_requests_windowed(
     Calls arrive roughly in answer order, so once the stream has seen a call
     sent at time t, any further on-time call was sent after about
     t - ``max_delay``; the watermark on ``sent_at`` allows that delay plus
-    ``tolerance`` for out-of-order arrival, and older window state is dropped.
-    Each window's row is replaced as its counts change; once the watermark
-    passes its end it is final.
+    ``tolerance`` for out-of-order arrival. In append mode each window is
+    written to the published table exactly once, when the watermark passes
+    its end (no on-time call can change it any more), and its state is
+    dropped.
+
+    The returned result is the published (final) windows plus the windows
+    still open at the end of the run, read from the query's state store, so
+    it covers every call seen so far; the open ones are published later, once
+    final.
     """
-    source = table_path(data_dir, "score_requests")
+    return windowed_call_counts(
+        spark, table_path(data_dir, "score_requests"), window, max_delay, tolerance, max_files_per_trigger
+    )
+
+
+def windowed_call_counts(
+    spark: SparkSession,
+    source: str,
+    window: str = "10 minutes",
+    max_delay: str = "60 minutes",
+    tolerance: str = "60 minutes",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """``score_requests_windowed`` over scoring-log files landing at ``source``."""
+    table, checkpoint = _names(spark, "score_windows", source)
+    location = catalog.table_location(spark, NAMESPACE, table)
     calls = read_stream(spark, source, TABLE_SCHEMAS["score_requests"], max_files_per_trigger)
     on_time = calls.where(
         F.col("received_at").isNotNull()
@@ -234,15 +258,47 @@ def score_requests_windowed(
         .groupBy(F.window("sent_at", window).alias("w"), "model_version")
         .agg(
             F.count(F.lit(1)).alias("requests"),
-            F.count_if(F.col("status_code") != 200).alias("failures"),
+            F.count(F.when(F.col("status_code") != 200, F.lit(1))).alias("failures"),
         )
         .select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
             "model_version", "requests", "failures",
         )
     )
-    name = upsert_stream(spark, counts, "score_windows", source, ["window_start", "model_version"], WINDOW_SCHEMA)
-    return catalog.read_keyed(spark, NAMESPACE, name)
+    query = (
+        counts.writeStream.format("parquet")
+        .option("path", location)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_completion(query)
+    final = spark.read.schema(WINDOW_SCHEMA).parquet(location)
+    return final.unionByName(open_windows(spark, checkpoint))
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows still held in the aggregation state of a windowed-count query
+    (not yet final), with their counts so far.
+
+    The state rows are keyed by (window, model_version); their values are the
+    two count buffers, in the order the counts were declared.
+    """
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except AnalysisException:
+        # No batch has committed state yet: nothing is open.
+        return spark.createDataFrame([], WINDOW_SCHEMA)
+    # Both buffers are named "count"; a struct cast renames them by position.
+    values = F.col("value").cast("struct<requests:bigint,failures:bigint>")
+    return state.select(
+        F.col("key.window.start").alias("window_start"),
+        F.col("key.window.end").alias("window_end"),
+        F.col("key.model_version").alias("model_version"),
+        values.getField("requests").alias("requests"),
+        values.getField("failures").alias("failures"),
+    )
 
 
 def _minutes(interval: str) -> int:

@@ -73,3 +73,14 @@ def test_roster_update_stream_matches_batch_merge(spark, odd):
 
     got = rows_of(jobs.roster_updates_stream(spark, odd))
     assert got == sql_rows(odd, updates.MERGED_ROSTER_SQL)
+
+
+def test_windowed_counts_resume_across_runs(spark, sf001):
+    from conftest import sql_rows
+
+    files = split_table(os.path.join(sf001, "score_requests.parquet"), 4)
+    folder = stage(files, 2)
+    jobs.windowed_call_counts(spark, folder, max_files_per_trigger=1)
+    folder = stage(files, 4)
+    got = rows_of(jobs.windowed_call_counts(spark, folder, max_files_per_trigger=1))
+    assert got == sql_rows(sf001, jobs.WINDOW_COUNTS_SQL)
