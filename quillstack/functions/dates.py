@@ -136,6 +136,20 @@ def sign_of(
     return F.when(d.isNotNull() & m.between(1, 12), label)
 
 
+def disagreeing_dates(cutoffs_a: Sequence[int], cutoffs_b: Sequence[int]) -> list[tuple[int, int]]:
+    """Every (month, day) the two cut-off tables bucket into different signs.
+
+    Days found in text have at most two digits, so days 0..99 cover every
+    case; a pair disagrees when exactly one table says the later sign began.
+    """
+    return [
+        (m, d)
+        for m in range(1, 13)
+        for d in range(100)
+        if (d >= cutoffs_a[m - 1]) != (d >= cutoffs_b[m - 1])
+    ]
+
+
 def sign_from_text(
     text: str | Column,
     cutoffs: Sequence[int] = MAIN_CUTOFFS,

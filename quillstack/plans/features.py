@@ -127,13 +127,13 @@ def feature_table_overwrite(spark: SparkSession, data_dir: str, namespace: str =
     return spark.table(name)
 
 
-def feature_lookup(spark: SparkSession, data_dir: str, namespace: str = "features") -> DataFrame:
+def feature_lookup(spark: SparkSession, data_dir: str, namespace: str = "features_lookup") -> DataFrame:
     """Every cleaned roster row with Astro looked up by exact Name."""
     table = feature_table_create(spark, data_dir, namespace)
     return feat.feature_lookup(clean_entities(spark, data_dir), table, [KEY], ["Astro"])
 
 
-def training_set(spark: SparkSession, data_dir: str, namespace: str = "features") -> DataFrame:
+def training_set(spark: SparkSession, data_dir: str, namespace: str = "features_training") -> DataFrame:
     """Distinct cleaned rows, Astro looked up by Name, label House."""
     feature_table_create(spark, data_dir, namespace)
     base = clean_entities(spark, data_dir).distinct()

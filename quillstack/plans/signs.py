@@ -66,22 +66,27 @@ def sign_by_house(spark: SparkSession, data_dir: str) -> DataFrame:
 def sign_table_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster rows whose two cut-off tables give different signs (ignoring case).
 
-    Day and month are parsed once and shared by both sign expressions.
+    The (month, day) pairs on which the tables disagree are derived from the
+    tables themselves, so rows are kept by a membership test on the parsed
+    pair, with a cheap day test first: Spark pushes the filter below the
+    parsing projection, and the short-circuit spares most rows the month
+    lookup. Signs are then computed for the kept rows only.
     """
+    pairs = dates.disagreeing_dates(dates.MAIN_CUTOFFS, dates.ALTERNATE_CUTOFFS)
+    days = sorted({d for _, d in pairs})
+    codes = F.array(*[F.lit(m * 100 + d) for m, d in pairs])
     parsed = read_roster(spark, data_dir).select(
-        "Id", "Birth",
-        dates.day_of_month("Birth").alias("_day"),
-        dates.month_of_token(dates.last_month_token("Birth")).alias("_month"),
+        "Id", "Birth", dates.day_of_month("Birth").alias("_day"), dates.last_month_token("Birth").alias("_piece"),
+    )
+    parsed = parsed.select("Id", "Birth", "_day", dates.month_of_token("_piece").alias("_month"))
+    kept = parsed.where(
+        F.col("_day").isin(days) & F.array_contains(codes, F.col("_month") * 100 + F.col("_day"))
     )
-    both = parsed.select(
+    return kept.select(
         "Id", "Birth",
         dates.sign_of("_day", "_month", dates.MAIN_CUTOFFS, dates.SIGNS_LOWER).alias("sign_v1"),
         dates.sign_of("_day", "_month", dates.ALTERNATE_CUTOFFS, dates.SIGNS_CAPITALISED).alias("sign_v2"),
     )
-    return both.where(
-        F.col("sign_v1").isNotNull() & F.col("sign_v2").isNotNull()
-        & (F.lower("sign_v1") != F.lower("sign_v2"))
-    )
 
 
 def birth_parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

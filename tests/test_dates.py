@@ -118,3 +118,10 @@ def test_month_regex_equals_piecewise_rule(spark, sf001, odd):
     )
     got = tricky.select(dates.month_name("Birth").alias("a"), dates.month_name_by_pieces("Birth").alias("b"))
     assert all(r["a"] == r["b"] for r in got.collect())
+
+
+def test_disagreeing_dates_are_derived_from_the_tables():
+    assert dates.disagreeing_dates(dates.MAIN_CUTOFFS, dates.ALTERNATE_CUTOFFS) == [
+        (1, 20), (6, 21), (10, 23), (11, 22),
+    ]
+    assert dates.disagreeing_dates(dates.MAIN_CUTOFFS, dates.MAIN_CUTOFFS) == []
