@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
@@ -39,7 +41,9 @@ def with_model_inputs(df: DataFrame) -> DataFrame:
 
 def house_pipeline(houses: list[str]) -> Pipeline:
     """Indexers, encoders, term bags and a multinomial logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
         handleInvalid="keep",
@@ -52,13 +56,18 @@ def house_pipeline(houses: list[str]) -> Pipeline:
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                             maxIter=100, regParam=0.1)
     back = IndexToString(inputCol="prediction", outputCol="predicted_house", labels=sorted(houses))
-    return Pipeline(stages=[*indexers, encoder, *bags, assembler, label, lr, back])
+    return Pipeline(stages=[indexer, encoder, *bags, assembler, label, lr, back])
 
 
 def fit_house_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Fit the pipeline on the published training table's rows."""
     training = astro_training_table(spark, data_dir, namespace=NAMESPACE)
-    return house_pipeline(P.HOUSES).fit(with_model_inputs(training.select(*FEATURES, LABEL)))
+    rows = with_model_inputs(training.select(*FEATURES, LABEL)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Each fitting stage passes over the rows; they are prepared once.
+        return house_pipeline(P.HOUSES).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def save_model(spark: SparkSession, model: PipelineModel) -> str:

@@ -8,7 +8,6 @@ data and a missing column fails fast instead of turning into NULLs.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,15 +59,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def stream_path(path: str) -> str:
-    """A path the file stream source accepts for ``path``.
+    """A path the file stream source accepts for ``path``, a folder or a single
+    delivered file.
 
-    The streaming file source watches folders. When a table was delivered as
-    one file, watch its folder through a glob that matches only that file.
+    The streaming file source needs a folder to watch; the glob
+    ``parent/{name}`` makes it watch ``parent`` for exactly ``name``, which
+    works whether ``name`` is a file or a folder of part files, on any file
+    system Spark reads.
     """
-    if os.path.isfile(path):
-        parent, base = os.path.split(path)
-        return f"{parent}/{{{base}}}"
-    return path
+    trimmed = path.rstrip("/")
+    parent, _, base = trimmed.rpartition("/")
+    return f"{parent}/{{{base}}}" if parent else path
 
 
 # (application id, path, required columns) already checked in this process.
