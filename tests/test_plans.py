@@ -26,3 +26,25 @@ def test_flagship_prunes_columns_and_aggregates_partially(spark, sf001):
 
 def test_preview_is_a_bounded_top_k(spark, sf001):
     assert "TakeOrderedAndProject" in plan_of(dialogue.preview_rows(spark, sf001))
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark):
+    import datetime as dt
+
+    from quillstack.operators import features as feat
+    from quillstack.sources import catalog
+
+    # Made-up versions: key "hot" holds a third of all rows.
+    base = dt.datetime(2026, 1, 1)
+    rows = [("hot" if i % 3 == 0 else f"k{i}", f"v{i}", base + dt.timedelta(minutes=i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "Id string, v string, at timestamp").repartition(8)
+    newest = catalog.newest_per_key(df, ["Id"], "at")
+    plan = plan_of(newest)
+    assert "partial_max" in plan and plan.count("Exchange") == 1
+    got = {r["Id"]: r["v"] for r in newest.collect()}
+    assert got["hot"] == "v2997" and len(got) == 2001
+
+    usable, conflicts = feat.split_key_conflicts(df.select("Id", "v"), "Id")
+    assert "partial_min" in plan_of(usable)
+    assert {r["Id"] for r in conflicts.collect()} == {"hot"}
+    assert usable.count() == 2000
