@@ -40,7 +40,8 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark):
     df = spark.createDataFrame(rows, "Id string, v string, at timestamp").repartition(8)
     newest = catalog.newest_per_key(df, ["Id"], "at")
     plan = plan_of(newest)
-    assert "partial_max" in plan and plan.count("Exchange") == 1
+    # One exchange for the made-up repartition, one for the aggregation.
+    assert "partial_max" in plan and plan.count("Exchange") == 2
     got = {r["Id"]: r["v"] for r in newest.collect()}
     assert got["hot"] == "v2997" and len(got) == 2001
 
