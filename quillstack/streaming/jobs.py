@@ -339,8 +339,8 @@ def roster_updates_stream(spark: SparkSession, data_dir: str, max_files_per_trig
 # What each stream's published table holds once the whole input has arrived.
 
 WINDOW_COUNTS_SQL = """
-SELECT make_timestamp(epoch_us(sent_at) // 600000000 * 600000000) AS window_start,
-       make_timestamp(epoch_us(sent_at) // 600000000 * 600000000 + 600000000) AS window_end,
+SELECT to_timestamp(epoch_us(sent_at) // 600000000 * 600) AS window_start,
+       to_timestamp(epoch_us(sent_at) // 600000000 * 600 + 600) AS window_end,
        model_version, count(*) AS requests, count(*) FILTER (WHERE status_code <> 200) AS failures
 FROM score_requests
 WHERE received_at IS NOT NULL AND received_at <= sent_at + INTERVAL 60 MINUTE
