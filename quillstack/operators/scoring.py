@@ -11,12 +11,18 @@ Spark's, governed by ``spark.task.maxFailures``).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Functions of this module run inside Python workers. Shipping them by value
+# means executors need pandas and PySpark, but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Scorer = Callable[[pd.DataFrame], pd.Series]
 
 
