@@ -93,3 +93,21 @@ def test_top_speakers_ranks_and_ties(spark):
         ), "Character", "lines", 2,
     )
     assert [(r["Character"], r["lines"], r["rank"]) for r in out.orderBy("rank").collect()] == [("a", 2, 1), ("b", 2, 2)]
+
+
+def test_parquet_delivery_missing_a_required_column_fails(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from quillstack.plans import roster
+
+    folder = tempfile.mkdtemp(prefix="quillstack-parquet-")
+    cols = [c for c in ["Id", "Name", "Gender", "House", "Patronus", "Species", "Blood_status", "Loyalty",
+                        "Skills", "Birth", "Eye_colour"]]
+    pq.write_table(pa.table({c: ["x"] for c in cols}), os.path.join(folder, "roster.parquet"))
+    with pytest.raises(MissingColumnsError, match="Wand"):
+        roster.roster_read(spark, folder)
+    lines = pa.table({"script": ["s"], "line_no": [1], "Character": ["a"]})
+    pq.write_table(lines, os.path.join(folder, "script_lines.parquet"))
+    with pytest.raises(MissingColumnsError, match="Sentence"):
+        dialogue.script_files_read(spark, folder)
