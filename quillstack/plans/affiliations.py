@@ -40,7 +40,7 @@ def affiliation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return comps.join(sizes, "component").select(F.col("node").alias("affiliation"), "component", "size")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _PIECES = (
     "list_distinct(list_filter(list_transform(string_split(Loyalty, '|'), lambda x: trim(x, ' ')), "

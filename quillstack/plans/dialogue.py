@@ -153,7 +153,7 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     return read_script_lines(spark, data_dir).orderBy("script", "line_no").limit(n)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _KEY = "lower(trim(Character, ' '))"
 _COUNTERS = ", ".join(

@@ -148,7 +148,7 @@ def roster_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.key_conflict_report(clean_entities(spark, data_dir), KEY)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _CLEAN_COLS = ", ".join(P.CLEAN_COLUMNS)
 

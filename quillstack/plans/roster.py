@@ -256,7 +256,7 @@ def roster_distinct_values_approx(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL over the delivered tables (registered as views by name) stating
 # what the jobs above return. DuckDB's one-argument trim also strips U+00A0,
 # so every trim names the space explicitly.

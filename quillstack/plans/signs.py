@@ -101,7 +101,7 @@ def birth_parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB expressions stating the same rules (lists are 1-based in DuckDB).
 
 def _day_sql(birth: str) -> str:

@@ -113,7 +113,7 @@ def sign_feature_upsert(spark: SparkSession, data_dir: str, namespace: str = "fe
     return catalog.read_keyed(spark, namespace, SIGN_TABLE)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _ALL = ", ".join(ROSTER_COLUMNS)
 

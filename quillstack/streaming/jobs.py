@@ -335,7 +335,7 @@ def roster_updates_stream(spark: SparkSession, data_dir: str, max_files_per_trig
     return catalog.read_keyed(spark, NAMESPACE, table).select(*TABLE_SCHEMAS["roster_updates"].fieldNames())
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # What each stream's published table holds once the whole input has arrived.
 
 WINDOW_COUNTS_SQL = """

@@ -1,6 +1,6 @@
 """Shared fixtures: one local Spark session per test run, with its warehouse
 and checkpoint folders in a fresh scratch directory, and a DuckDB helper that
-runs reference SQL over the same delivered tables."""
+runs result SQL over the same delivered tables."""
 
 from __future__ import annotations
 

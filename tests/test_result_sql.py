@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows (as a multiset) as that
+"""Every job with result SQL returns the same rows (as a multiset) as that
 SQL run by DuckDB over the same delivered tables, on the smallest scale and
 on the table copy with NULLs, repeats and repeated keys."""
 
@@ -77,7 +77,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_job_matches_reference_sql(spark, job, sql, folder):
+def test_job_matches_result_sql(spark, job, sql, folder):
     import os
 
     from conftest import data_root
