@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstack.functions import dates
+from quillstack.functions.text import contains_any as text_contains_any
+from quillstack.plans import presets as P
 from quillstack.plans.roster import CLEAN_ENTITIES_SQL, clean_entities, read_roster
 
 
@@ -101,6 +103,39 @@ def birth_parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Shapes of free-text dates, tested in order on the text without outer spaces.
+BIRTH_SHAPES = [
+    ("day month year", r"^[0-9]{1,2} [A-Za-z]+[.]?,? [0-9]{4}$"),
+    ("month day year", r"^[A-Za-z]+ [0-9]{1,2},? [0-9]{4}$"),
+    ("day month", r"^[0-9]{1,2} [A-Za-z]+$"),
+    ("month year", r"^[A-Za-z]+,? [0-9]{4}$"),
+    ("year only", r"^[0-9]{4}$"),
+    ("year range", r"^[0-9]{4}-[0-9]{4}$"),
+]
+
+
+def birth_shape(text: str) -> F.Column:
+    """Shape of a free-text date: missing, empty, vague (a vagueness marker),
+    qualified (a rewrite qualifier), one of ``BIRTH_SHAPES``, or other."""
+    b = F.trim(F.col(text))
+    out = F.when(F.col(text).isNull(), F.lit("missing")).when(b == F.lit(""), F.lit("empty"))
+    out = out.when(text_contains_any(b, P.VAGUE_DATE_MARKERS), F.lit("vague"))
+    out = out.when(text_contains_any(b, [old for old, _ in P.DATE_REWRITES]), F.lit("qualified"))
+    for name, pattern in BIRTH_SHAPES:
+        out = out.when(b.rlike(pattern), F.lit(name))
+    return out.otherwise(F.lit("other"))
+
+
+def birth_date_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster rows per shape of their stored Birth, and how many of them the
+    sign rules can bucket: where the free-text date parser falls short."""
+    raw = read_roster(spark, data_dir).select("Birth")
+    shaped = dates.with_sign(raw.withColumn("shape", birth_shape("Birth")), "Birth", "sign")
+    return shaped.groupBy("shape").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("sign").alias("with_sign")
+    )
+
+
 # ---------------------------------------------------------------- result SQL
 # DuckDB expressions stating the same rules (lists are 1-based in DuckDB).
 
@@ -175,3 +210,21 @@ SELECT {_day_sql('Birth')} IS NOT NULL AS day_found,
        count(*) AS rows
 FROM c GROUP BY 1, 2
 """
+
+
+def _shape_sql(birth: str) -> str:
+    b = f"trim({birth}, ' ')"
+    vague = " OR ".join(f"contains({b}, '{m}')" for m in P.VAGUE_DATE_MARKERS)
+    qualified = " OR ".join(f"contains({b}, '{old}')" for old, _ in P.DATE_REWRITES)
+    shapes = " ".join(f"WHEN regexp_full_match({b}, '{pat}') THEN '{name}'" for name, pat in BIRTH_SHAPES)
+    return (
+        f"CASE WHEN {birth} IS NULL THEN 'missing' WHEN {b} = '' THEN 'empty' "
+        f"WHEN {vague} THEN 'vague' WHEN {qualified} THEN 'qualified' {shapes} ELSE 'other' END"
+    )
+
+
+BIRTH_SHAPES_SQL = f"""
+SELECT {_shape_sql('Birth')} AS shape, count(*) AS rows,
+       count({main_sign_sql('Birth')}) AS with_sign
+FROM roster GROUP BY 1
+"""

@@ -19,6 +19,7 @@ PAIRS = [
     (signs.sign_table_disagreement, signs.SIGN_TABLE_DISAGREEMENT_SQL),
     (signs.birth_parse_coverage, signs.BIRTH_PARSE_COVERAGE_SQL),
     (signs.sign_by_house, signs.SIGN_BY_HOUSE_SQL),
+    (signs.birth_date_shapes, signs.BIRTH_SHAPES_SQL),
     (roster.roster_read, roster.ROSTER_READ_SQL),
     (roster.clean_entities, roster.CLEAN_ENTITIES_SQL),
     (roster.clean_for_scoring, roster.CLEAN_FOR_SCORING_SQL),
