@@ -40,7 +40,7 @@ def astro_training_table(
     spark: SparkSession,
     data_dir: str,
     namespace: str = "astro",
-    buckets: int = 8,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Raw roster to a published training table keyed by Name.
 
@@ -53,6 +53,7 @@ def astro_training_table(
     write note.
     """
     catalog.checkpoint_root(spark)
+    buckets = buckets or catalog.default_buckets(spark)
     cleaned = clean_entities(spark, data_dir)
     per_name = cleaned.groupBy(KEY).agg(
         F.min(F.struct(*[F.col(c) for c in P.CLEAN_COLUMNS])).alias("_lo"),

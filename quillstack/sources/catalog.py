@@ -136,7 +136,7 @@ def publish(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
-        writer = writer.bucketBy(buckets or 8, *bucket_by).sortBy(*bucket_by)
+        writer = writer.bucketBy(buckets or default_buckets(spark), *bucket_by).sortBy(*bucket_by)
     name = qualified(namespace, table)
     writer.saveAsTable(name)
     # An overwrite through saveAsTable drops earlier table properties: set them again.
@@ -214,6 +214,14 @@ def overwrite_keyed_table(df: DataFrame, namespace: str, table: str, note: str)
     return qualified(namespace, table)
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count for keyed tables: the session's shuffle parallelism
+    (``spark.sql.shuffle.partitions``), which a cluster sizes to its data. A
+    table bucketed this way lines up with the shuffles of the jobs that read
+    it, and an upsert's unit of rewrite shrinks as the cluster grows."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     """Stable bucket number of a key: partitions a keyed table so an upsert
     rewrites only the buckets its rows touch."""
@@ -247,7 +255,7 @@ def upsert_by_key(
     note: str,
     order: str | None = None,
     seed: DataFrame | None = None,
-    buckets: int = 16,
+    buckets: int | None = None,
     allow_null_key: bool = False,
 ) -> str:
     """Merge ``updates`` into ``namespace.table`` by ``keys``, inserting new keys
@@ -274,7 +282,7 @@ def upsert_by_key(
             raise ValueError(f"{namespace}.{table} does not exist and no seed rows were given")
         create_upsert_table(seed.select(*columns), namespace, table, keys, note, order, buckets, allow_null_key)
     props = table_properties(spark, namespace, table)
-    buckets = int(props.get(BUCKETS_PROPERTY, buckets))
+    buckets = int(props[BUCKETS_PROPERTY])
     tagged = updates.select(*columns).withColumn(BUCKET_COLUMN, bucket_of(keys, buckets))
     # The set of touched buckets is bounded by the bucket count.
     touched = [r[0] for r in tagged.select(BUCKET_COLUMN).distinct().collect()]
@@ -305,12 +313,13 @@ def create_upsert_table(
     keys: Sequence[str],
     note: str,
     order: str | None = None,
-    buckets: int = 16,
+    buckets: int | None = None,
     allow_null_key: bool = False,
 ) -> str:
     """Create (or replace) a keyed table laid out for ``upsert_by_key``: one
     row per key (the newest by ``order``; without it keys must be unique),
-    partitioned by the key's hash bucket."""
+    partitioned by the key's hash bucket (``default_buckets`` unless given)."""
+    buckets = buckets or default_buckets(rows.sparkSession)
     if order is None:
         check_unique_key(rows, keys, allow_null_key)
         first = rows
