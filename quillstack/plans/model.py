@@ -1,6 +1,11 @@
 """House classifier: trained on the published training table, applied to the
 held-out roster, and evaluated per house.
 
+The regularisation strength is chosen on a validation split of the training
+rows: when the attributes carry little information about the house, the
+strongest setting wins and the model falls back towards the most frequent
+house instead of fitting noise.
+
 The model is a Spark ML pipeline, so fitting and prediction are distributed:
 categorical attributes are indexed and one-hot encoded, list-like text
 (affiliations, skills, wand words) becomes sparse bags of terms, and a
@@ -16,7 +21,9 @@ from pyspark import StorageLevel
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +39,8 @@ CATEGORICAL = ["Gender", "Patronus", "Species", "Bloodstatus", "Astro"]
 LISTS = {"Loyalty": P.LOYALTY_SEPARATOR, "Skills": ",", "Wand": r"[ ,\"]+"}
 FEATURES = ["Gender", "Wand", "Patronus", "Species", "Bloodstatus", "Loyalty", "Skills", "Astro"]
 NAMESPACE = "house_model"
+# Regularisation strengths tried; the one with the lowest validation log-loss wins.
+REG_GRID = [0.01, 0.1, 1.0]
 
 
 def with_model_inputs(df: DataFrame) -> DataFrame:
@@ -63,9 +72,18 @@ def fit_house_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Fit the pipeline on the published training table's rows."""
     training = astro_training_table(spark, data_dir, namespace=NAMESPACE)
     rows = with_model_inputs(training.select(*FEATURES, LABEL)).persist(StorageLevel.MEMORY_AND_DISK)
+    pipeline = house_pipeline(P.HOUSES)
+    lr = pipeline.getStages()[-2]
+    search = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, REG_GRID).build(),
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
+        trainRatio=0.8,
+        seed=7,
+    )
     try:
         # Each fitting stage passes over the rows; they are prepared once.
-        return house_pipeline(P.HOUSES).fit(rows)
+        return search.fit(rows).bestModel
     finally:
         rows.unpersist()
 
