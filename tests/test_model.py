@@ -21,3 +21,12 @@ def test_evaluation_has_every_house(spark, sf001):
     assert set(rows) == set(P.HOUSES)
     for r in rows.values():
         assert r["correct"] <= min(r["support"], r["predicted"])
+
+
+def test_held_out_accuracy_is_not_below_the_majority_share(spark, sf01):
+    model_fit = model.fit_house_model(spark, sf01)
+    rows = model.predict_holdout(spark, sf01, model_fit).where(F.col("_label").isNotNull())
+    total = rows.count()
+    correct = rows.where(F.col("_label") == F.col("prediction")).count()
+    majority = rows.groupBy("_label").count().orderBy(F.desc("count")).first()["count"]
+    assert correct / total >= majority / total
