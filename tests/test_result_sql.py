@@ -68,6 +68,7 @@ PAIRS = [
     (scoring.score_response_parse, scoring.PREDICTED_HOUSES_SQL),
     (scoring.served_model_accuracy, scoring.MODEL_ACCURACY_SQL),
     (scoring.score_requests_daily, scoring.DAILY_REQUESTS_SQL),
+    (scoring.score_failure_recovery, scoring.FAILURE_RECOVERY_SQL),
     (updates.roster_updates_upsert, updates.MERGED_ROSTER_SQL),
     (updates.roster_update_diff, updates.ROSTER_UPDATE_DIFF_SQL),
     (updates.sign_feature_upsert, updates.UPSERTED_SIGNS_SQL),
