@@ -221,8 +221,15 @@ def speaker_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("Character").isNotNull()
     )
     speakers = counts.count_by_keys(keyed, ["script", "Character"], "lines")
+    return resolve_speakers(speakers, read_roster(spark, data_dir))
+
+
+def resolve_speakers(speakers: DataFrame, roster: DataFrame) -> DataFrame:
+    """The resolution rules of ``speaker_name_resolution`` over speakers
+    already counted per (script, Character) (with a ``lines`` column) and
+    raw roster rows. Extra columns of ``speakers`` are passed through."""
     names = (
-        read_roster(spark, data_dir).select(text.strip_spaces("Name").alias("name"))
+        roster.select(text.strip_spaces("Name").alias("name"))
         .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct()
         .withColumn("full_key", F.lower("name"))
         .withColumn("first_key", F.lower(F.split("name", " ").getItem(0)))
@@ -265,9 +272,10 @@ def speaker_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         .when((full_n == 0) & (ctx_n == 1), F.col("ctx_name"))
         .when((full_n == 0) & (ctx_n == 0) & (first_n == 1), F.col("first_name"))
     )
+    extra = [c for c in speakers.columns if c not in ("script", "Character", "lines")]
     return joined.select(
         "script", "Character", "lines", resolution.alias("resolution"),
-        candidates.cast("long").alias("candidates"), resolved.alias("Name"),
+        candidates.cast("long").alias("candidates"), resolved.alias("Name"), *extra,
     )
 
 
@@ -277,9 +285,11 @@ def house_mentions_by_speaker_house(spark: SparkSession, data_dir: str) -> DataF
 
     Speakers are resolved to roster characters as in ``speaker_name_resolution``;
     a character's house is its cleaned House when all its cleaned rows agree.
-    Lines are first counted per (script, speaker key) and characters reduced
-    to one row per name, so both joins move aggregated rows only. Lines of
-    unresolved speakers, or of characters without one house, are left out.
+    Lines are counted once per (script, speaker key), with their mention
+    counters, and that one aggregate feeds the resolution; characters are
+    reduced to one row per name, so every join moves aggregated rows only.
+    Lines of unresolved speakers, or of characters without one house, are
+    left out.
     """
     lines = speaker_lines(read_script_lines(spark, data_dir).select("script", "Character", "Sentence")).where(
         F.col("Character").isNotNull()
@@ -288,15 +298,13 @@ def house_mentions_by_speaker_house(spark: SparkSession, data_dir: str) -> DataF
     per_speaker = lines.groupBy("script", "Character").agg(
         F.count(F.lit(1)).alias("lines"), *[F.sum(f).cast("long").alias(a) for a, f in flags.items()]
     )
-    resolved = speaker_name_resolution(spark, data_dir).where(F.col("Name").isNotNull()).select(
-        "script", "Character", "Name"
-    )
+    resolved = resolve_speakers(per_speaker, read_roster(spark, data_dir)).where(F.col("Name").isNotNull())
     houses = (
         clean_entities(spark, data_dir).where(F.col("Name").isNotNull())
         .groupBy("Name").agg(F.min("House").alias("lo"), F.max("House").alias("hi"))
         .where(F.col("lo") == F.col("hi")).select("Name", F.col("lo").alias("speaker_house"))
     )
-    joined = per_speaker.join(resolved, ["script", "Character"]).join(houses, "Name")
+    joined = resolved.join(houses, "Name")
     return joined.groupBy("speaker_house").agg(
         F.sum("lines").cast("long").alias("lines"), *[F.sum(a).cast("long").alias(a) for a in P.COUNTERS]
     )
