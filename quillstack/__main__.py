@@ -34,7 +34,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"quillstack {args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"quillstack {args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = resolve(args.job)(spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
