@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from conftest import rows_of
 from quillstack.functions import payload
@@ -63,3 +65,18 @@ def test_payload_validity(spark):
     df = spark.createDataFrame([(t,) for t in texts], "p string")
     got = [r[0] for r in df.select(payload.is_single_record_array("p")).collect()]
     assert got == [True, True, False, False, False, False, False, False, False, False, False]
+
+
+_values = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(*[_values] * len(P.PAYLOAD_FIELDS)), min_size=1, max_size=25))
+def test_parse_undoes_build_for_any_text(spark, rows):
+    schema = ", ".join(f"{f} string" for f in P.PAYLOAD_FIELDS)
+    df = spark.createDataFrame(rows, schema)
+    built = df.select(payload.to_payload(P.PAYLOAD_FIELDS).alias("p"))
+    back = built.select(payload.parse_payload("p", P.PAYLOAD_FIELDS).alias("a")).selectExpr("inline(a)")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+    for text in (r["p"] for r in built.collect()):
+        assert list(json.loads(text)[0]) == P.PAYLOAD_FIELDS
