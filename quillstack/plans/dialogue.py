@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quillstack.functions import text
 from quillstack.operators import cleaning, counts
 from quillstack.plans import presets as P
-from quillstack.plans.roster import clean_entities, read_roster
+from quillstack.plans.roster import CLEAN_ENTITIES_SQL, clean_entities, read_roster
 from quillstack.sources.files import read_delimited_corpus, read_table
 
 
@@ -308,3 +308,50 @@ def house_mentions_by_speaker_house(spark: SparkSession, data_dir: str) -> DataF
     return joined.groupBy("speaker_house").agg(
         F.sum("lines").cast("long").alias("lines"), *[F.sum(a).cast("long").alias(a) for a in P.COUNTERS]
     )
+
+
+def _resolution_sql(speakers: str, extra: str = "") -> str:
+    """Resolution rules over a relation ``speakers`` (script, Character, lines, ...)."""
+    return f"""
+names AS (SELECT DISTINCT trim(Name, ' ') AS name FROM roster WHERE Name IS NOT NULL AND trim(Name, ' ') <> ''),
+keyed AS (SELECT name, lower(name) AS full_key, lower(split_part(name, ' ', 1)) AS first_key FROM names),
+by_full AS (SELECT full_key, count(*) AS full_n, min(name) AS full_name FROM keyed GROUP BY 1),
+by_first AS (SELECT first_key, count(*) AS first_n, min(name) AS first_name FROM keyed GROUP BY 1),
+wf AS (SELECT s.*, coalesce(f.full_n, 0) AS full_n, f.full_name
+       FROM {speakers} s LEFT JOIN by_full f ON s.Character = f.full_key),
+ctx AS (SELECT script AS ctx_script, lower(split_part(full_name, ' ', 1)) AS ctx_key,
+               count(DISTINCT full_name) AS ctx_n, min(full_name) AS ctx_name
+        FROM wf WHERE full_n = 1 GROUP BY 1, 2),
+j AS (SELECT wf.*, coalesce(b.first_n, 0) AS first_n, b.first_name, coalesce(c.ctx_n, 0) AS ctx_n, c.ctx_name
+      FROM wf LEFT JOIN by_first b ON wf.Character = b.first_key
+              LEFT JOIN ctx c ON wf.script = c.ctx_script AND wf.Character = c.ctx_key),
+resolved AS (
+SELECT script, Character, lines,
+       CASE WHEN full_n = 1 THEN 'full_name' WHEN full_n > 1 THEN 'ambiguous'
+            WHEN ctx_n = 1 THEN 'script_context' WHEN first_n = 1 THEN 'first_name'
+            WHEN first_n > 1 THEN 'ambiguous' ELSE 'unmatched' END AS resolution,
+       CAST(CASE WHEN full_n > 0 THEN full_n WHEN ctx_n > 0 THEN ctx_n ELSE first_n END AS BIGINT) AS candidates,
+       CASE WHEN full_n = 1 THEN full_name WHEN full_n = 0 AND ctx_n = 1 THEN ctx_name
+            WHEN full_n = 0 AND ctx_n = 0 AND first_n = 1 THEN first_name END AS Name{extra}
+FROM j)"""
+
+
+SPEAKER_RESOLUTION_SQL = f"""
+WITH speakers AS (SELECT script, {_KEY} AS Character, count(*) AS lines FROM script_lines
+                  WHERE Character IS NOT NULL GROUP BY 1, 2),
+{_resolution_sql("speakers")}
+SELECT * FROM resolved
+"""
+
+HOUSE_MENTIONS_BY_SPEAKER_HOUSE_SQL = f"""
+WITH speakers AS (SELECT script, {_KEY} AS Character, count(*) AS lines, {_COUNTERS} FROM script_lines
+                  WHERE Character IS NOT NULL GROUP BY 1, 2),
+{_resolution_sql("speakers", ", " + ", ".join(P.COUNTERS))},
+clean AS ({CLEAN_ENTITIES_SQL}),
+houses AS (SELECT Name, min(House) AS speaker_house FROM clean WHERE Name IS NOT NULL
+           GROUP BY Name HAVING min(House) = max(House))
+SELECT speaker_house, CAST(sum(lines) AS BIGINT) AS lines,
+       {", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in P.COUNTERS)}
+FROM resolved r JOIN houses h ON r.Name = h.Name
+GROUP BY speaker_house
+"""

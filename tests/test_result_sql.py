@@ -52,6 +52,8 @@ PAIRS = [
     (dialogue.script_line_dedupe, dialogue.SCRIPT_LINE_DEDUPE_SQL),
     (dialogue.speaker_roster_link, dialogue.SPEAKER_ROSTER_LINK_SQL),
     (dialogue.preview_rows, dialogue.PREVIEW_ROWS_SQL),
+    (dialogue.speaker_name_resolution, dialogue.SPEAKER_RESOLUTION_SQL),
+    (dialogue.house_mentions_by_speaker_house, dialogue.HOUSE_MENTIONS_BY_SPEAKER_HOUSE_SQL),
     (features.astro_training_table, features.TRAINING_TABLE_SQL),
     (features.table_publish, features.PUBLISHED_CLEAN_ROSTER_SQL),
     (features.roster_clean_publish, features.LIGHT_ROSTER_SQL),
