@@ -334,6 +334,12 @@ def create_upsert_table(
 
 
 def read_keyed(spark: SparkSession, namespace: str, table: str) -> DataFrame:
-    """A published table without its internal bucket column."""
+    """A published table without its internal bucket column.
+
+    The table is refreshed first: a streaming query merges into it from its
+    own (cloned) session, which leaves this session's cached file listing
+    stale.
+    """
+    spark.catalog.refreshTable(f"{namespace}.{table}")
     df = spark.table(qualified(namespace, table))
     return df.drop(BUCKET_COLUMN) if BUCKET_COLUMN in df.columns else df

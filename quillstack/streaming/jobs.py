@@ -181,7 +181,11 @@ def mention_report_stream(spark: SparkSession, data_dir: str, max_files_per_trig
     number of speakers, not of lines). Only speakers with a mention are
     published, so the table equals the batch mention report.
     """
-    source = table_path(data_dir, "script_lines")
+    return speaker_mentions_stream(spark, table_path(data_dir, "script_lines"), max_files_per_trigger)
+
+
+def speaker_mentions_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``mention_report_stream`` over dialogue-line files landing at ``source``."""
     lines = read_stream(spark, source, TABLE_SCHEMAS["script_lines"], max_files_per_trigger)
     flags = text.mention_flags("Sentence", P.HOUSE_KEYWORDS)
     totals = (

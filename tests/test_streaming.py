@@ -84,3 +84,15 @@ def test_windowed_counts_resume_across_runs(spark, sf001):
     folder = stage(files, 4)
     got = rows_of(jobs.windowed_call_counts(spark, folder, max_files_per_trigger=1))
     assert got == sql_rows(sf001, jobs.WINDOW_COUNTS_SQL)
+
+
+def test_mention_report_resumes_with_running_totals(spark, odd):
+    files = split_table(os.path.join(odd, "script_lines.parquet"), 4)
+    folder = stage(files, 1)
+    first = rows_of(jobs.speaker_mentions_stream(spark, folder, max_files_per_trigger=1))
+    assert first  # a report is published after the first landing
+    folder = stage(files, 4)
+    got = rows_of(jobs.speaker_mentions_stream(spark, folder, max_files_per_trigger=2))
+    assert got == rows_of(dialogue.mention_report(spark, odd))
+    again = rows_of(jobs.speaker_mentions_stream(spark, folder))
+    assert again == got
