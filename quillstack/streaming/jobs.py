@@ -316,10 +316,22 @@ def roster_updates_stream(spark: SparkSession, data_dir: str, max_files_per_trig
     keeping the newest export. Late or replayed rows older than the stored
     version change nothing, so the result matches the batch merge whatever
     the batch boundaries."""
-    source = table_path(data_dir, "roster_updates")
-    roster_source = table_path(data_dir, "roster")
+    return roster_versions_stream(
+        spark, table_path(data_dir, "roster_updates"), read_table(spark, data_dir, "roster"),
+        table_path(data_dir, "roster"), max_files_per_trigger,
+    )
+
+
+def roster_versions_stream(
+    spark: SparkSession,
+    source: str,
+    roster: DataFrame,
+    roster_source: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """``roster_updates_stream`` over correction files landing at ``source``,
+    starting from ``roster`` (identified by ``roster_source``)."""
     table, checkpoint = _names(spark, "roster_versions", source)
-    roster = read_table(spark, data_dir, "roster")
     stream = read_stream(spark, source, TABLE_SCHEMAS["roster_updates"], max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

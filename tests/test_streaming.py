@@ -96,3 +96,18 @@ def test_mention_report_resumes_with_running_totals(spark, odd):
     assert got == rows_of(dialogue.mention_report(spark, odd))
     again = rows_of(jobs.speaker_mentions_stream(spark, folder))
     assert again == got
+
+
+def test_roster_corrections_in_any_arrival_order(spark, odd):
+    from conftest import sql_rows
+    from quillstack.plans import updates
+    from quillstack.sources.files import read_table
+
+    files = list(reversed(split_table(os.path.join(odd, "roster_updates.parquet"), 4)))
+    roster_rows = read_table(spark, odd, "roster")
+    roster_source = os.path.join(odd, "roster.parquet")
+    folder = stage(files, 2)
+    jobs.roster_versions_stream(spark, folder, roster_rows, roster_source, max_files_per_trigger=1)
+    folder = stage(files, 4)
+    got = rows_of(jobs.roster_versions_stream(spark, folder, roster_rows, roster_source, max_files_per_trigger=1))
+    assert got == sql_rows(odd, updates.MERGED_ROSTER_SQL)
