@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import rows_of
 from quillstack.plans import dialogue, roster
@@ -111,3 +112,19 @@ def test_roster_corrections_in_any_arrival_order(spark, odd):
     folder = stage(files, 4)
     got = rows_of(jobs.roster_versions_stream(spark, folder, roster_rows, roster_source, max_files_per_trigger=1))
     assert got == sql_rows(odd, updates.MERGED_ROSTER_SQL)
+
+
+def test_scorer_error_stops_the_scoring_stream(spark, sf001):
+    from quillstack.operators import scoring
+    from quillstack.plans import presets as P
+    from quillstack.sources.files import TABLE_SCHEMAS
+
+    def broken(features):
+        raise RuntimeError("model unavailable")
+
+    def score(rows):
+        return scoring.batch_score(roster.clean_for_scoring_frame(rows), broken, P.PAYLOAD_FIELDS, ["Name"])
+
+    folder = stage(split_table(os.path.join(sf001, "roster_holdout.parquet"), 2), 2)
+    with pytest.raises(Exception, match="model unavailable"):
+        jobs.append_stream(spark, folder, TABLE_SCHEMAS["roster_holdout"], score, "t_broken_scorer")
