@@ -325,8 +325,11 @@ def create_upsert_table(
         first = rows
     else:
         first = newest_per_key(rows, keys, order)
+    # One writing task per bucket: each bucket folder gets one file, not one
+    # per task. Rows are one per key here, so buckets are evenly filled.
+    bucketed = first.withColumn(BUCKET_COLUMN, bucket_of(keys, buckets)).repartition(BUCKET_COLUMN)
     return publish(
-        first.withColumn(BUCKET_COLUMN, bucket_of(keys, buckets)),
+        bucketed,
         namespace, table, note, partition_by=[BUCKET_COLUMN],
         properties={KEY_PROPERTY: ",".join(keys), BUCKETS_PROPERTY: str(buckets)},
         options={"partitionOverwriteMode": "dynamic"},
