@@ -49,3 +49,12 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark):
     assert "partial_min" in plan_of(usable)
     assert {r["Id"] for r in conflicts.collect()} == {"hot"}
     assert usable.count() == 2000
+
+
+def test_no_job_plans_a_cross_product_or_row_python(spark, sf001):
+    from test_result_sql import PAIRS
+
+    for job, _ in PAIRS:
+        plan = plan_of(job(spark, sf001))
+        for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert banned not in plan, (job.__name__, banned)
