@@ -24,6 +24,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,17 +89,39 @@ def fit_house_model(spark: SparkSession, data_dir: str) -> PipelineModel:
         rows.unpersist()
 
 
-def save_model(spark: SparkSession, model: PipelineModel) -> str:
-    """Save the fitted pipeline and its signature under the warehouse."""
-    path = f"{catalog.storage_root(spark)}/{NAMESPACE}.db/_models/house_classifier"
+def model_path(spark: SparkSession) -> str:
+    return f"{catalog.storage_root(spark)}/{NAMESPACE}.db/_models/house_classifier"
+
+
+def save_model(spark: SparkSession, model: PipelineModel, data_dir: str) -> str:
+    """Save the fitted pipeline and its signature (feature and label names,
+    classes, and a digest of the input it was trained on) under the warehouse."""
+    path = model_path(spark)
     model.write().overwrite().save(path)
-    signature = json.dumps({"features": FEATURES, "label": LABEL, "classes": sorted(P.HOUSES)})
+    signature = json.dumps({
+        "features": FEATURES, "label": LABEL, "classes": sorted(P.HOUSES),
+        "trained_on": catalog.input_digest(data_dir),
+    })
     spark.createDataFrame([(signature,)], "signature string").coalesce(1).write.mode("overwrite").text(
         f"{path}_signature"
     )
     return path
 
 
+def saved_model_for(spark: SparkSession, data_dir: str) -> PipelineModel | None:
+    """The saved model if it was trained on ``data_dir`` with these features."""
+    try:
+        row = spark.read.text(f"{model_path(spark)}_signature").first()
+    except AnalysisException:
+        return None
+    if row is None:
+        return None
+    signature = json.loads(row[0])
+    if signature.get("trained_on") != catalog.input_digest(data_dir) or signature.get("features") != FEATURES:
+        return None
+    return PipelineModel.load(model_path(spark))
+
+
 def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned held-out rows with Astro derived from Birth, carrying the
     stored House (trimmed) as ``_label`` when it is one of the four houses.
@@ -119,7 +142,7 @@ def house_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the training table, save the model, publish and return one
     prediction per held-out row."""
     model = fit_house_model(spark, data_dir)
-    save_model(spark, model)
+    save_model(spark, model, data_dir)
     name = catalog.publish(
         predict_holdout(spark, data_dir, model).select("Name", "prediction"),
         NAMESPACE, "holdout_predictions", "house predictions for held-out characters",
@@ -153,6 +176,8 @@ def evaluate_predictions(predictions: DataFrame, houses: list[str]) -> DataFrame
 
 
 def house_classifier_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall per house of the held-out predictions."""
-    model = fit_house_model(spark, data_dir)
+    """Precision and recall per house of the held-out predictions, from the
+    model ``house_classifier_train`` saved for this input (fitted afresh if
+    there is none)."""
+    model = saved_model_for(spark, data_dir) or fit_house_model(spark, data_dir)
     return evaluate_predictions(predict_holdout(spark, data_dir, model), P.HOUSES)
