@@ -30,3 +30,9 @@ def test_held_out_accuracy_is_not_below_the_majority_share(spark, sf01):
     correct = rows.where(F.col("_label") == F.col("prediction")).count()
     majority = rows.groupBy("_label").count().orderBy(F.desc("count")).first()["count"]
     assert correct / total >= majority / total
+
+
+def test_saved_model_is_reused_only_for_its_own_input(spark, sf001, odd):
+    model.house_classifier_train(spark, sf001)
+    assert model.saved_model_for(spark, sf001) is not None
+    assert model.saved_model_for(spark, odd) is None
