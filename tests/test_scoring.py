@@ -63,8 +63,11 @@ def test_payload_validity(spark):
     texts = ['[{"a": "1"}]', '[ {"a": null} ]', "", '[{"a": "1"', "[{a: 1}]", "[]", '{"a": "1"}',
              '[{"a": "1"}, {"a": "2"}]', "[1]", "not json", None]
     df = spark.createDataFrame([(t,) for t in texts], "p string")
+    want = [True, True, False, False, False, False, False, False, False, False, False]
     got = [r[0] for r in df.select(payload.is_single_record_array("p")).collect()]
-    assert got == [True, True, False, False, False, False, False, False, False, False, False]
+    assert got == want
+    parsed = df.select("p", payload.parse_payload("p", ["a"], strict=False).alias("r"))
+    assert [r[0] for r in parsed.select(payload.holds_one_record("p", "r")).collect()] == want
 
 
 _values = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12))
