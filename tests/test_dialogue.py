@@ -111,3 +111,17 @@ def test_parquet_delivery_missing_a_required_column_fails(spark):
     pq.write_table(lines, os.path.join(folder, "script_lines.parquet"))
     with pytest.raises(MissingColumnsError, match="Sentence"):
         dialogue.script_files_read(spark, folder)
+
+
+def test_delimited_writer_and_reader_round_trip_odd_values(spark):
+    from pyspark.sql import types as T
+
+    from quillstack.sources.files import write_delimited
+
+    # Made-up values chosen to stress the format.
+    rows = [("1", ""), ("2", None), ("3", ' a "quoted" ; value '), ("4", "two\nlines"), ("5", "nbsp "), ("6", ";")]
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
+    folder = tempfile.mkdtemp(prefix="quillstack-csv-")
+    write_delimited(spark.createDataFrame(rows, schema), os.path.join(folder, "t"))
+    back = read_delimited(spark, os.path.join(folder, "t"), schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
