@@ -1,10 +1,11 @@
 """Connected components of an undirected graph given as an edge table.
 
-Labels propagate as DataFrame joins and aggregations: each round, every node
-takes the smallest label among itself and its neighbours, until no label
-changes. Rounds grow with the graph's diameter, not its size; the label table
-is checkpointed every round so the plan (lineage) stays one round deep and a
-lost executor recomputes at most one round.
+Every round rewires the edges towards the smallest node in reach, alternating
+between each node's larger and smaller neighbours, until every component is a
+star around its smallest node. Rounds grow with the logarithm of the graph's
+size, not with its diameter, so long chains settle quickly. The edge table is
+checkpointed each round: the plan stays one round deep, and a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -13,10 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class NoConvergenceError(RuntimeError):
-    """Labels still changed after the allowed number of rounds."""
-
-
 def star_edges(groups: DataFrame, items: str) -> DataFrame:
     """Edges linking every item of a group (an array column) to the group's
     smallest item: connects the same items as all pairs would, with one edge
@@ -28,23 +25,42 @@ def star_edges(groups: DataFrame, items: str) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _link_larger(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node next to it."""
+    both = edges.unionByName(edges.select(F.col("src").alias("dst"), F.col("dst").alias("src")))
+    least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"))
+    return (
+        both.where(F.col("dst") > F.col("src")).join(least, "src")
+        .select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
+    )
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them.
+    Expects ``src`` greater than ``dst``, and returns the same."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    moved = edges.join(least, "src").where(F.col("dst") != F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return moved.unionByName(least.withColumnRenamed("least", "dst")).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node of its
     connected part. ``nodes`` has a ``node`` column; ``edges`` has ``src`` and
     ``dst`` (direction is ignored). Isolated nodes are their own component."""
-    links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    links = links.checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            updated.alias("n").join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise NoConvergenceError(f"components did not settle within {max_rounds} rounds")
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct().checkpoint()
+    )
+    state = None
+    while True:
+        # Equal edge sets have equal counts and sums of hashes.
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+        links = _link_smaller(_link_larger(links)).checkpoint()
+    roots = links.select(F.col("src").alias("node"), F.col("dst").alias("root"))
+    return nodes.select("node").distinct().join(roots, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("component")
+    )

@@ -27,3 +27,17 @@ def test_components_match_brute_force(spark):
     nodes = df.selectExpr("explode(items) AS node")
     got = {r["node"]: r["component"] for r in graph.connected_components(nodes, graph.star_edges(df, "items")).collect()}
     assert got == brute_force(groups)
+
+
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.range(1000).selectExpr("(id * 7919) % 1009 AS src", "((id + 1) * 7919) % 1009 AS dst")
+    nodes = edges.selectExpr("src AS node").union(edges.selectExpr("dst"))
+    got = graph.connected_components(nodes, edges).collect()
+    assert len(got) == 1001
+    assert {r["component"] for r in got} == {min(r["node"] for r in got)}
+
+
+def test_components_of_no_edges(spark):
+    none = spark.createDataFrame([], "src long, dst long")
+    got = graph.connected_components(spark.range(3).selectExpr("id AS node"), none).collect()
+    assert sorted(map(tuple, got)) == [(0, 0), (1, 1), (2, 2)]
