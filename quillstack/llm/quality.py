@@ -129,10 +129,10 @@ def flatten(model: GBTClassificationModel) -> FlatTrees:
 
 
 def train(labelled: DataFrame, trees: int = 20, depth: int = 4, bins: int = 64) -> FlatTrees:
-    """Fit on every row of ``labelled`` (text, label 0 or 1); rows with another label are ignored."""
+    """Fit on every row of ``labelled`` (statistics, label 0 or 1); rows with another label are ignored."""
     rows = cut_lineage(
         labelled.where(F.col("label").isin(0, 1))
-        .select(array_to_vector(text_statistics("text")).alias("features"), F.col("label").cast("double").alias("label"))
+        .select(array_to_vector("statistics").alias("features"), F.col("label").cast("double").alias("label"))
     )
     n, ones = rows.agg(F.count("*"), F.sum("label")).first()
     if not n or ones in (0, n):
@@ -159,9 +159,12 @@ def is_held_out(doc_id: Column | str) -> Column:
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> FlatTrees:
-    """Fit on the documents that have a quality label and aren't held out."""
+    """Fit on the documents that have a quality label and aren't held out.
+
+    The join moves statistics, not texts."""
     known = labels.where(~is_held_out("doc_id")).select("doc_id", F.col("quality").alias("label"))
-    return train(docs.select("doc_id", "text").join(known, "doc_id").select("text", "label"))
+    measured = docs.where(~is_held_out("doc_id")).select("doc_id", text_statistics("text").alias("statistics"))
+    return train(measured.join(known, "doc_id"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
