@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillstack.llm.blocks import KEY, comparison_tasks
 from quillstack.llm.common import cut_lineage, read_table, staged
 from quillstack.llm.shingles import mixed, shingle_sets
 from quillstack.operators import graph
@@ -138,24 +139,6 @@ def _confirm(percent: int):
     return links
 
 
-def _blocks(families: DataFrame) -> DataFrame:
-    """(id, family, part, low, high): the tasks that each text takes part in.
-
-    Small families share a task with others. In a large one, every two blocks
-    meet in one task, so each text goes to as many tasks as there are blocks.
-    """
-    sizes = families.groupBy("family").agg(F.count("*").alias("size"))
-    parts = max(1, families.count() // BLOCK)
-    placed = families.join(sizes, "family").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    return placed.select(
-        "id", "family",
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(parts))).otherwise(F.col("family")).alias("part"),
-        own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-        (F.col("blocks") > 1).alias("large"),
-    ).select("id", "family", "part", "large", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-
-
 def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``n_shingles``, ``component_id`` (the smallest id
     that links reach, its own included) and ``kept`` (whether that is its own id).
@@ -184,11 +167,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
     )
     near = cut_lineage(near.distinct())
     members = near.select(F.explode(F.array("src", "dst")).alias("node"))
-    families = cut_lineage(graph.connected_components(members, near).select(F.col("node").alias("id"), F.col("component").alias("family")))
+    families = cut_lineage(graph.connected_components(members, near).select(F.col("node").alias("id"), F.xxhash64("component").alias("family")))
 
     links = cut_lineage(
-        texts.join(_blocks(families), "id")
-        .groupBy("large", "part", "low", "high").applyInPandas(_confirm(percent), f"src {id_type}, dst {id_type}")
+        texts.join(comparison_tasks(families, BLOCK), "id")
+        .groupBy(*KEY).applyInPandas(_confirm(percent), f"src {id_type}, dst {id_type}")
     )
     linked = graph.connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
     components = firsts.select("n_shingles", "same", "id").join(linked.withColumnRenamed("node", "id"), "id", "left").select(
