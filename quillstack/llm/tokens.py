@@ -2,8 +2,9 @@
 
 Byte-pair tokenizers never merge across a space that follows another
 character, so a text can be cut before such spaces and each piece encoded on
-its own. Most pieces repeat, and each one is encoded once per worker while it
-stays in the memory, which has a fixed size.
+its own. Nor do they merge a word with the punctuation or line break after it, so
+pieces that are new can consist of known words. Each piece and word is encoded
+once per worker while it stays in the memory, which has a fixed size.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,27 @@ import pyarrow.compute as pc
 
 _NEW, _JOINED = -1, -2
 _CUT = re.compile(r"(?<=\S)(?= )")
+#: Between a letter and ASCII punctuation, and around a line break within text.
+_WORD_END = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\[-`{-~])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
 #: Characters of text that are encoded together.
 SLICE_CHARS = 2_000_000
 
 
+def _words(key: str) -> Sequence[str]:
+    """The words of the piece that ``key`` stands for, see ``PieceEncoder``."""
+    if key.isalpha():
+        return (" " + key,)
+    if key[-1] in ".,!|" and key[:-1].isalpha():
+        return " " + key[:-1], key[-1]
+    return _WORD_END.split(key[:-1] if key[-1] == " " else " " + key)
+
+
 class PieceEncoder:
-    """Encodes texts through ``encode``, which gets each distinct piece as a string."""
+    """Encodes texts through ``encode``, which gets distinct words as strings."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], remembered: int = 400_000):
-        self.encode_pieces = encode
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], remembered: int = 450_000):
+        self.encode_words = encode
         self.remembered = remembered
         self._forget()
 
@@ -36,6 +48,7 @@ class PieceEncoder:
         # A key is the piece after its leading space, or any other piece plus a
         # space at its end: the first kind never holds a space.
         self.place: dict[str, int] = {}
+        self.words: dict[str, Sequence[int]] = {}
         self.start = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
 
@@ -47,10 +60,14 @@ class PieceEncoder:
                 self.place[key] = _JOINED  # the next space belongs to the same white space
             else:
                 self.place[key] = known + len(fresh)
-                fresh.append(key[:-1] if key[-1] == " " else " " + key)
-        found = self.encode_pieces(fresh) if fresh else []
+                fresh.append(_words(key))
+        words = self.words
+        new = list({w: None for own in fresh for w in own if w not in words})
+        if new:
+            words.update(zip(new, self.encode_words(new), strict=True))
+        found = [words[own[0]] if len(own) == 1 else [i for w in own for i in words[w]] for own in fresh]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
         self.ids = np.concatenate((self.ids, flat))
         self.start = np.concatenate((self.start, self.start[-1] + np.cumsum(sizes)))
 
@@ -65,7 +82,7 @@ class PieceEncoder:
 
     def __call__(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text; null is an empty text."""
-        if len(self.place) > self.remembered:
+        if len(self.place) + len(self.words) > 2 * self.remembered:
             self._forget()
         keys: list[str] = []
         stops = []
