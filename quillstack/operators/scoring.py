@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from quillstack.sources import catalog
+
 # Functions of this module run inside Python workers. Shipping them by value
 # means executors need pandas and PySpark, but not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,6 +32,13 @@ class ScorerOutputError(RuntimeError):
     """A scorer returned a different number of answers than rows."""
 
 
+class ScorerFailedError(RuntimeError):
+    """A scorer raised an error; the message is its own."""
+
+
+_ERROR = "_scorer_error"
+
+
 def batch_score(
     df: DataFrame,
     scorer: Scorer,
@@ -62,6 +71,37 @@ def batch_score(
     return df.select(*keep, *[c for c in features if c not in keep]).mapInPandas(score_batches, schema)
 
 
+def score_all_or_fail(df: DataFrame, scorer: Scorer, features: Sequence[str], keep: Sequence[str], output: str = "prediction") -> DataFrame:
+    """``batch_score`` whose first scorer error fails the job, without calling the
+    scorer for that batch again.
+
+    Spark would run a failed task anew. So an error comes back as a row, the
+    answers are written to shared storage, and they are read back only if none
+    of them is an error."""
+    spark = df.sparkSession
+    features, keep = list(features), list(keep)
+    schema = T.StructType([*(df.schema[c] for c in keep), T.StructField(output, T.StringType()), T.StructField(_ERROR, T.StringType())])
+
+    def attempt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            try:
+                answers = list(scorer(pdf[features]))
+                if len(answers) != len(pdf):
+                    raise ScorerOutputError(f"scorer returned {len(answers)} answers for {len(pdf)} rows")
+            except Exception as error:
+                yield pd.DataFrame({c: [None] for c in [*keep, output]} | {_ERROR: [f"{type(error).__name__}: {error}"]})
+                return
+            yield pdf[keep].assign(**{output: answers, _ERROR: None})
+
+    path = catalog.new_folder(spark, "scores")
+    df.select(*keep, *[c for c in features if c not in keep]).mapInPandas(attempt, schema).write.parquet(path)
+    scored = spark.read.schema(schema).parquet(path)
+    failed = scored.where(scored[_ERROR].isNotNull()).first()
+    if failed:
+        raise ScorerFailedError(failed[_ERROR])
+    return scored.drop(_ERROR)
+
+
 def filled_field_scorer(labels: Sequence[str]) -> Scorer:
     """A deterministic baseline scorer: the label at index (number of non-NULL
     fields) mod len(labels). It needs no model, so pipelines can be run and

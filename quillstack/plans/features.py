@@ -25,6 +25,7 @@ from quillstack.plans.roster import (
 )
 from quillstack.plans.signs import main_sign_sql, sign_feature_frame
 from quillstack.sources import catalog
+from quillstack.sources.files import read_delivered_roster
 
 KEY = "Name"
 SIGN_TABLE = "sign_features"
@@ -36,15 +37,21 @@ def usable_characters(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
     return feat.split_key_conflicts(cleaned, KEY)
 
 
-def astro_training_table(
-    spark: SparkSession,
-    data_dir: str,
-    namespace: str = "astro",
-    buckets: int | None = None,
-) -> DataFrame:
-    """Raw roster to a published training table keyed by Name.
+def astro_training_table(spark: SparkSession, data_dir: str, namespace: str = "astro", buckets: int | None = None) -> DataFrame:
+    """The training table of the roster in ``data_dir``."""
+    return training_table(spark, clean_entities(spark, data_dir), namespace, buckets)
 
-    Steps: clean; split Names into usable ones and conflicts (NULL or several
+
+def training_table_from_delivery(spark: SparkSession, path: str, namespace: str = "astro_delivered") -> DataFrame:
+    """The training table of a roster delivered as ``;``-delimited text files at ``path``,
+    with the header names of the delivery."""
+    return training_table(spark, clean_entities_frame(read_delivered_roster(spark, path, P.ENTITY_COLUMNS)), namespace)
+
+
+def training_table(spark: SparkSession, cleaned: DataFrame, namespace: str, buckets: int | None = None) -> DataFrame:
+    """Cleaned roster rows to a published training table keyed by Name.
+
+    Steps: split Names into usable ones and conflicts (NULL or several
     different rows) in one aggregation, checkpointed so later steps do not
     recompute it; write the rejected rows; create the character and sign
     feature tables (declared key Name, bucketed and sorted by Name so the
@@ -54,7 +61,6 @@ def astro_training_table(
     """
     catalog.checkpoint_root(spark)
     buckets = buckets or catalog.default_buckets(spark)
-    cleaned = clean_entities(spark, data_dir)
     per_name = cleaned.groupBy(KEY).agg(
         F.min(F.struct(*[F.col(c) for c in P.CLEAN_COLUMNS])).alias("_lo"),
         F.max(F.struct(*[F.col(c) for c in P.CLEAN_COLUMNS])).alias("_hi"),

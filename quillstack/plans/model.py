@@ -1,28 +1,25 @@
 """House classifier: trained on the published training table, applied to the
 held-out roster, and evaluated per house.
 
-The regularisation strength is chosen on a validation split of the training
-rows: when the attributes carry little information about the house, the
-strongest setting wins and the model falls back towards the most frequent
-house instead of fitting noise.
+The regularisation strength is chosen on a validation split of the training rows.
 
 The model is a Spark ML pipeline, so fitting and prediction are distributed:
-categorical attributes are indexed and one-hot encoded, list-like text
-(affiliations, skills, wand words) becomes sparse bags of terms, and a
-multinomial logistic regression predicts the house. The fitted pipeline is
+categorical attributes and their pairs are indexed and one-hot encoded, list-like
+text (affiliations, skills, wand words) becomes hashed terms, and a multinomial logistic regression predicts the house. The fitted pipeline is
 saved with its feature and label names; predictions are published.
 """
 
 from __future__ import annotations
 
 import json
+from itertools import combinations
 
 from pyspark import StorageLevel
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +30,7 @@ from quillstack.plans import presets as P
 from quillstack.plans.features import astro_training_table
 from quillstack.plans.roster import clean_for_scoring_frame, read_roster
 from quillstack.sources import catalog
+from quillstack.sources.files import files_digest, table_path
 
 LABEL = "House"
 CATEGORICAL = ["Gender", "Patronus", "Species", "Bloodstatus", "Astro"]
@@ -41,31 +39,31 @@ LISTS = {"Loyalty": P.LOYALTY_SEPARATOR, "Skills": ",", "Wand": r"[ ,\"]+"}
 FEATURES = ["Gender", "Wand", "Patronus", "Species", "Bloodstatus", "Loyalty", "Skills", "Astro"]
 NAMESPACE = "house_model"
 # Regularisation strengths tried; the one with the lowest validation log-loss wins.
-REG_GRID = [0.01, 0.1, 1.0]
+# Attributes that say little alone can tell the house together.
+PAIRS = list(combinations(CATEGORICAL, 2))
+REG_GRID = [0.01, 0.1]
 
 
 def with_model_inputs(df: DataFrame) -> DataFrame:
-    """Add the token-list columns the pipeline reads; NULL text gives none."""
-    return df.withColumns({f"{c}_terms": text.split_list(F.lower(F.col(c)), pattern) for c, pattern in LISTS.items()})
-
-
-def house_pipeline(houses: list[str]) -> Pipeline:
-    """Indexers, encoders, term bags and a multinomial logistic regression."""
-    indexer = StringIndexer(
-        inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
-        handleInvalid="keep",
-    )
-    bags = [CountVectorizer(inputCol=f"{c}_terms", outputCol=f"{c}_bag", binary=True, minDF=2.0) for c in LISTS]
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in CATEGORICAL] + [f"{c}_bag" for c in LISTS], outputCol="features"
-    )
-    label = StringIndexer(inputCol=LABEL, outputCol="label", stringOrderType="alphabetAsc")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                            maxIter=100, regParam=0.1)
-    back = IndexToString(inputCol="prediction", outputCol="predicted_house", labels=sorted(houses))
+    """Add the columns the pipeline reads: each pair of categorical attributes as
+    one value, and the items of list-like text (none for NULL)."""
+    pairs = {f"{a}_{b}": F.concat_ws("|", F.coalesce(a, F.lit("")), F.coalesce(b, F.lit(""))) for a, b in PAIRS}
+    return df.withColumns(pairs | {f"{c}_terms": F.coalesce(text.split_list(F.lower(F.col(c)), p), F.array().cast("array<string>")) for c, p in LISTS.items()})
+
+
+def house_pipeline(rows: DataFrame) -> Pipeline:
+    """Indexers, encoders, hashed terms and a multinomial logistic regression.
+
+    The houses are those found in ``rows``, so a class number always gets the
+    name it was trained with."""
+    values = [*CATEGORICAL, *(f"{a}_{b}" for a, b in PAIRS)]
+    indexer = StringIndexer(inputCols=values, outputCols=[f"{c}_idx" for c in values], handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in values], outputCols=[f"{c}_vec" for c in values], handleInvalid="keep")
+    bags = [HashingTF(inputCol=f"{c}_terms", outputCol=f"{c}_bag", binary=True, numFeatures=4096) for c in LISTS]
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in values] + [f"{c}_bag" for c in LISTS], outputCol="features")
+    label = StringIndexer(inputCol=LABEL, outputCol="label", stringOrderType="alphabetAsc").fit(rows)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=50)
+    back = IndexToString(inputCol="prediction", outputCol="predicted_house", labels=label.labels)
     return Pipeline(stages=[indexer, encoder, *bags, assembler, label, lr, back])
 
 
@@ -73,7 +71,7 @@ def fit_house_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Fit the pipeline on the published training table's rows."""
     training = astro_training_table(spark, data_dir, namespace=NAMESPACE)
     rows = with_model_inputs(training.select(*FEATURES, LABEL)).persist(StorageLevel.MEMORY_AND_DISK)
-    pipeline = house_pipeline(P.HOUSES)
+    pipeline = house_pipeline(rows)
     lr = pipeline.getStages()[-2]
     search = TrainValidationSplit(
         estimator=pipeline,
@@ -100,7 +98,7 @@ def save_model(spark: SparkSession, model: PipelineModel, data_dir: str) -> str:
     model.write().overwrite().save(path)
     signature = json.dumps({
         "features": FEATURES, "label": LABEL, "classes": sorted(P.HOUSES),
-        "trained_on": catalog.input_digest(data_dir),
+        "trained_on": files_digest(spark, table_path(data_dir, "roster")),
     })
     spark.createDataFrame([(signature,)], "signature string").coalesce(1).write.mode("overwrite").text(
         f"{path}_signature"
@@ -109,7 +107,7 @@ def save_model(spark: SparkSession, model: PipelineModel, data_dir: str) -> str:
 
 
 def saved_model_for(spark: SparkSession, data_dir: str) -> PipelineModel | None:
-    """The saved model if it was trained on ``data_dir`` with these features."""
+    """The saved model if it was trained on the roster files now in ``data_dir``, with these features."""
     try:
         row = spark.read.text(f"{model_path(spark)}_signature").first()
     except AnalysisException:
@@ -117,7 +115,7 @@ def saved_model_for(spark: SparkSession, data_dir: str) -> PipelineModel | None:
     if row is None:
         return None
     signature = json.loads(row[0])
-    if signature.get("trained_on") != catalog.input_digest(data_dir) or signature.get("features") != FEATURES:
+    if signature.get("trained_on") != files_digest(spark, table_path(data_dir, "roster")) or signature.get("features") != FEATURES:
         return None
     return PipelineModel.load(model_path(spark))
 

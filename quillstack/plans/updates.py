@@ -16,10 +16,9 @@ from quillstack.plans.features import SIGN_TABLE, USABLE_SIGNS_SQL, usable_sign_
 from quillstack.plans.roster import clean_entities, clean_entities_frame, clean_entities_sql, read_roster
 from quillstack.plans.signs import main_sign_sql, sign_feature_frame
 from quillstack.sources import catalog
-from quillstack.sources.files import ROSTER_COLUMNS, read_table, table_path
+from quillstack.sources.files import ROSTER_COLUMNS, read_table
 
 ORDER = "exported_at"
-SOURCE_PROPERTY = "quillstack.seeded_from"
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,40 +35,16 @@ def newest_updates(updates: DataFrame) -> DataFrame:
     return catalog.newest_per_key(updates.select(*ROSTER_COLUMNS, ORDER), ["Id"], ORDER)
 
 
-def merge_roster_updates(
-    spark: SparkSession,
-    roster: DataFrame,
-    updates: DataFrame,
-    namespace: str,
-    table: str,
-    source: str,
-    buckets: int | None = None,
-) -> str:
-    """Upsert ``updates`` into the published roster table by Id.
-
-    The table is (re)seeded from ``roster`` when it does not exist yet or was
-    seeded from another source; otherwise only the updates are merged, and
-    merging the same updates again changes nothing.
-    """
-    seeded_from = (
-        catalog.table_properties(spark, namespace, table).get(SOURCE_PROPERTY)
-        if catalog.table_exists(spark, namespace, table) else None
-    )
-    if seeded_from != source:
-        catalog.create_upsert_table(
-            roster_as_versions(roster), namespace, table, ["Id"], "roster seeded for upserts", ORDER, buckets
-        )
-        catalog.set_properties(spark, namespace, table, {SOURCE_PROPERTY: source})
-    return catalog.upsert_by_key(
-        updates.select(*ROSTER_COLUMNS, ORDER), namespace, table, ["Id"], "roster corrections merged", order=ORDER
-    )
-
-
 def roster_updates_upsert(spark: SparkSession, data_dir: str, namespace: str = "roster_merge") -> DataFrame:
-    """The roster with every correction merged: newest version per Id."""
-    merge_roster_updates(
-        spark, read_roster(spark, data_dir), read_updates(spark, data_dir),
-        namespace, "roster_current", table_path(data_dir, "roster"),
+    """The roster with every correction merged: newest version per Id.
+
+    The published table starts from the roster as it is now, so a replaced
+    roster file takes effect."""
+    catalog.create_versioned_table(
+        roster_as_versions(read_roster(spark, data_dir)), namespace, "roster_current", ["Id"], "roster before corrections", ORDER
+    )
+    catalog.upsert_by_key(
+        read_updates(spark, data_dir).select(*ROSTER_COLUMNS, ORDER), namespace, "roster_current", ["Id"], "roster corrections merged", ORDER
     )
     return catalog.read_keyed(spark, namespace, "roster_current")
 
@@ -105,8 +80,8 @@ def updated_signs(spark: SparkSession, data_dir: str) -> DataFrame:
 def sign_feature_upsert(spark: SparkSession, data_dir: str, namespace: str = "features_upserted") -> DataFrame:
     """Start from the sign feature table of the cleaned roster, then upsert
     the signs of corrected and new characters by Name; untouched Names keep
-    their rows and untouched key buckets are not rewritten."""
-    catalog.create_upsert_table(
+    their rows, and no stored file is rewritten."""
+    catalog.create_versioned_table(
         usable_sign_rows(clean_entities(spark, data_dir)), namespace, SIGN_TABLE, ["Name"], "birth sign per Name",
     )
     catalog.upsert_by_key(updated_signs(spark, data_dir), namespace, SIGN_TABLE, ["Name"], "signs of corrected characters")

@@ -1,5 +1,5 @@
 """Published tables: namespaces, whole-table replacement, keyed feature tables
-and key-based upserts.
+and tables that keep the newest version of each key.
 
 Tables are Parquet by default and live at an explicit location under the
 session's warehouse (``spark.sql.warehouse.dir``), which on a cluster is the
@@ -16,16 +16,22 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import re
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NOTE_PROPERTY = "quillstack.write_note"
 WRITTEN_AT_PROPERTY = "quillstack.written_at"
 KEY_PROPERTY = "quillstack.primary_key"
-BUCKET_COLUMN = "_bucket"
-BUCKETS_PROPERTY = "quillstack.buckets"
+ORDER_PROPERTY = "quillstack.version_order"
+VERSION_COLUMN = "_version"
+
+#: Spark refuses tables with more than 100,000 buckets; far fewer already give
+#: each task of a very large table its own.
+MOST_BUCKETS = 20_000
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -52,18 +58,32 @@ def storage_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and streaming progress.
 
-    This is the cluster's ``spark.checkpoint.dir``. Only when a session has
-    none (a local run) is one set, inside the warehouse.
+    This is the cluster's ``spark.checkpoint.dir``, or a folder inside the
+    warehouse when a session has none (a local run). The path is the same in
+    every application. ``SparkContext.getCheckpointDir`` isn't: Spark puts each
+    application's own checkpoints into a new subfolder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    chosen = f"{storage_root(spark)}/_checkpoints"
-    sc.setCheckpointDir(chosen)
-    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else chosen
+    root = sc.getConf().get("spark.checkpoint.dir", None) or f"{storage_root(spark)}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A folder name not used before, in the storage that all executors share."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a file or folder at ``path``, in whatever storage it is."""
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
 
 
 def input_digest(*parts: str) -> str:
@@ -216,16 +236,10 @@ def overwrite_keyed_table(df: DataFrame, namespace: str, table: str, note: str)
 
 def default_buckets(spark: SparkSession) -> int:
     """Bucket count for keyed tables: the session's shuffle parallelism
-    (``spark.sql.shuffle.partitions``), which a cluster sizes to its data. A
-    table bucketed this way lines up with the shuffles of the jobs that read
-    it, and an upsert's unit of rewrite shrinks as the cluster grows."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """Stable bucket number of a key: partitions a keyed table so an upsert
-    rewrites only the buckets its rows touch."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    (``spark.sql.shuffle.partitions``), which a cluster sizes to its data, up to
+    ``MOST_BUCKETS``. A table bucketed this way lines up with the shuffles of
+    the jobs that read it."""
+    return min(MOST_BUCKETS, max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -247,6 +261,20 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return newest.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
+def create_versioned_table(rows: DataFrame, namespace: str, table: str, keys: Sequence[str], note: str, order: str | None = None) -> str:
+    """Create (or replace) a table that ``upsert_by_key`` can add versions to.
+
+    With ``order``, a key's newest row is that with the greatest ``order``;
+    without it, the one written last, and keys must be unique in each write.
+    """
+    if order is None:
+        check_unique_key(rows, keys, allow_null=True)
+    return publish(
+        rows.withColumn(VERSION_COLUMN, F.lit(0)), namespace, table, note, partition_by=[VERSION_COLUMN],
+        properties={KEY_PROPERTY: ",".join(keys), ORDER_PROPERTY: order or VERSION_COLUMN},
+    )
+
+
 def upsert_by_key(
     updates: DataFrame,
     namespace: str,
@@ -255,94 +283,35 @@ def upsert_by_key(
     note: str,
     order: str | None = None,
     seed: DataFrame | None = None,
-    buckets: int | None = None,
-    allow_null_key: bool = False,
 ) -> str:
     """Merge ``updates`` into ``namespace.table`` by ``keys``, inserting new keys
     and deleting nothing.
 
-    With ``order``, each key keeps the version with the greatest ``order``
-    (NULL oldest), wherever it sits among the updates. Without it, update rows
-    replace stored rows and must be unique per key.
-
-    The table is partitioned by a hash bucket of the key. A merge reads only
-    the buckets the updates touch, writes their merged rows to a staging
-    table, then replaces just those buckets (dynamic partition overwrite);
-    other buckets are not rewritten. Merging is idempotent: applying the same
-    updates again changes nothing. If the table does not exist it is first
-    created from ``seed``.
+    The updates are written once, as a further version beside the stored rows,
+    whose files stay as they are; ``read_keyed`` picks the newest row of each
+    key. Applying the same updates again changes nothing. If the table does not
+    exist it is first created from ``seed``.
     """
     spark = updates.sparkSession
     name = qualified(namespace, table)
-    columns = updates.columns
-    if order is None:
-        check_unique_key(updates, keys, allow_null_key)
     if not table_exists(spark, namespace, table):
         if seed is None:
             raise ValueError(f"{namespace}.{table} does not exist and no seed rows were given")
-        create_upsert_table(seed.select(*columns), namespace, table, keys, note, order, buckets, allow_null_key)
-    props = table_properties(spark, namespace, table)
-    buckets = int(props[BUCKETS_PROPERTY])
-    tagged = updates.select(*columns).withColumn(BUCKET_COLUMN, bucket_of(keys, buckets))
-    # The set of touched buckets is bounded by the bucket count.
-    touched = [r[0] for r in tagged.select(BUCKET_COLUMN).distinct().collect()]
-    if not touched:
-        return name
-    current = spark.table(name).where(F.col(BUCKET_COLUMN).isin(touched)).select(*columns, BUCKET_COLUMN)
+        create_versioned_table(seed.select(*updates.columns), namespace, table, keys, note, order)
     if order is None:
-        rank = "_incoming"
-        both = current.withColumn(rank, F.lit(0)).unionByName(tagged.withColumn(rank, F.lit(1)))
-        merged = newest_per_key(both, keys, rank).drop(rank)
-    else:
-        merged = newest_per_key(current.unionByName(tagged), keys, order)
-    stage = f"{table}__staging"
-    publish(merged.repartition(BUCKET_COLUMN), namespace, stage, f"staging for {note}", partition_by=[BUCKET_COLUMN])
-    staged = spark.table(qualified(namespace, stage))
-    # The table was created with dynamic partition overwrite: only the
-    # buckets present in the staged rows are replaced (and new ones added).
-    staged.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+        check_unique_key(updates, keys, allow_null=True)
+    props = table_properties(spark, namespace, table)
+    last = spark.table(name).agg(F.max(VERSION_COLUMN)).first()[0]
+    columns = [c for c in spark.table(name).columns if c != VERSION_COLUMN]
+    version = updates.select(*columns, F.lit((last or 0) + 1).alias(VERSION_COLUMN))
+    version.write.insertInto(name)
     spark.catalog.refreshTable(f"{namespace}.{table}")
     set_properties(spark, namespace, table, {**props, **_note_props(note)})
     return name
 
 
-def create_upsert_table(
-    rows: DataFrame,
-    namespace: str,
-    table: str,
-    keys: Sequence[str],
-    note: str,
-    order: str | None = None,
-    buckets: int | None = None,
-    allow_null_key: bool = False,
-) -> str:
-    """Create (or replace) a keyed table laid out for ``upsert_by_key``: one
-    row per key (the newest by ``order``; without it keys must be unique),
-    partitioned by the key's hash bucket (``default_buckets`` unless given)."""
-    buckets = buckets or default_buckets(rows.sparkSession)
-    if order is None:
-        check_unique_key(rows, keys, allow_null_key)
-        first = rows
-    else:
-        first = newest_per_key(rows, keys, order)
-    # One writing task per bucket: each bucket folder gets one file, not one
-    # per task. Rows are one per key here, so buckets are evenly filled.
-    bucketed = first.withColumn(BUCKET_COLUMN, bucket_of(keys, buckets)).repartition(BUCKET_COLUMN)
-    return publish(
-        bucketed,
-        namespace, table, note, partition_by=[BUCKET_COLUMN],
-        properties={KEY_PROPERTY: ",".join(keys), BUCKETS_PROPERTY: str(buckets)},
-        options={"partitionOverwriteMode": "dynamic"},
-    )
-
-
 def read_keyed(spark: SparkSession, namespace: str, table: str) -> DataFrame:
-    """A published table without its internal bucket column.
-
-    The table is refreshed first: a streaming query merges into it from its
-    own (cloned) session, which leaves this session's cached file listing
-    stale.
-    """
-    spark.catalog.refreshTable(f"{namespace}.{table}")
-    df = spark.table(qualified(namespace, table))
-    return df.drop(BUCKET_COLUMN) if BUCKET_COLUMN in df.columns else df
+    """The newest row of each key of a versioned table."""
+    props = table_properties(spark, namespace, table)
+    rows = newest_per_key(spark.table(qualified(namespace, table)), props[KEY_PROPERTY].split(","), props[ORDER_PROPERTY])
+    return rows.drop(VERSION_COLUMN)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,10 +72,6 @@ def stream_path(path: str) -> str:
     return f"{parent}/{{{base}}}" if parent else path
 
 
-# (application id, path, required columns) already checked in this process.
-_CHECKED: set[tuple[str, str, tuple[str, ...]]] = set()
-
-
 # A null marker that never occurs in text: with it, the CSV reader turns only
 # truly empty fields into NULL and keeps a quoted "" as the empty string.
 _NEVER = "\u0000"
@@ -102,17 +98,20 @@ def read_parquet_declared(
 ) -> DataFrame:
     """Read Parquet with a declared schema after checking the file's own columns.
 
-    Only the footers are read for the check, once per path and application.
+    The check reads a footer on every call, so a replaced file is checked anew.
     Columns beyond the declared ones are not read at all (pruned at the scan).
     """
-    needed = tuple(required if required is not None else schema.fieldNames())
-    key = (spark.sparkContext.applicationId, path, needed)
-    if key not in _CHECKED:
-        require_columns(spark.read.parquet(path).columns, needed, path)
-        _CHECKED.add(key)
+    require_columns(spark.read.parquet(path).columns, required if required is not None else schema.fieldNames(), path)
     return spark.read.schema(schema).parquet(path)
 
 
+def files_digest(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file at ``path`` is added, replaced or removed."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.parquet(path).select(file.alias("file")).distinct()
+    return str(files.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] | None = None) -> DataFrame:
     """Read a delivered table by name with its declared schema."""
     return read_parquet_declared(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], required)
@@ -158,6 +157,28 @@ def read_delimited(
     return df
 
 
+#: Header names of a delivered roster file that differ from the column names.
+DELIVERED_NAMES = {"Blood_status": "Blood status", "Hair_colour": "Hair colour", "Eye_colour": "Eye colour"}
+
+
+def read_delivered_roster(spark: SparkSession, path: str, needed: Sequence[str]) -> DataFrame:
+    """A roster delivered as ``;``-delimited text, with the library's column names.
+
+    Columns are found by their header, whatever their order. The read fails if one
+    of ``needed`` is absent; others are NULL then. An empty field is NULL, quoted
+    or not. Values may hold line breaks, so a file is read by one task; large
+    deliveries should come in several files."""
+    rows = read_delimited(spark, path, required=[DELIVERED_NAMES.get(c, c) for c in needed])
+    here = {c.lower(): c for c in rows.columns}
+
+    def column(name: str) -> Column:
+        found = here.get(DELIVERED_NAMES.get(name, name).lower())
+        value = F.col(f"`{found}`") if found else F.lit(None).cast("string")
+        return F.when(value != "", value).alias(name)
+
+    return rows.select(*map(column, ROSTER_COLUMNS))
+
+
 def read_delimited_corpus(
     spark: SparkSession,
     paths: str | Sequence[str],

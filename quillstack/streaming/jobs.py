@@ -1,26 +1,23 @@
 """Structured Streaming versions of the roster, dialogue and scoring jobs.
 
-Every job reads its table as a file stream with a declared schema, keeps its
-progress (and any running state) in a checkpoint under the cluster's
-``spark.checkpoint.dir``, and writes to a published table:
+Every job reads its table as a file stream with a declared schema and keeps its
+progress under the cluster's ``spark.checkpoint.dir``, at a path that stays the
+same when the application restarts.
 
 - Append jobs (cleaned roster ingest, held-out scoring) use the Parquet file
-  sink, whose commit log makes each micro-batch land exactly once, so a stop
-  and restart neither loses nor duplicates rows.
-- The mention report keeps running totals per speaker in the state store and
-  emits, per micro-batch, the full current value of every speaker that
-  changed; ``foreachBatch`` replaces those keys in the published table.
-  Replacing by key is idempotent, so a replayed batch changes nothing.
-- Windowed call counts use a watermark and append mode: each window is
-  written once, when no on-time call can change it any more.
-- The roster correction stream merges each micro-batch by Id keeping the
-  newest export, which is order-independent and idempotent.
+  sink, whose commit log makes each micro-batch land exactly once.
+- The other jobs reduce each micro-batch to partial results (counts per key, or
+  the newest row per key), written to a folder named after the batch. A replayed
+  batch replaces its own folder. Partial results combine in any order, so the
+  published result covers every row that has arrived, however late, and no
+  running state is kept.
 
 The jobs run with the ``availableNow`` trigger: they process everything that
 has landed, in as many micro-batches as ``max_files_per_trigger`` asks for,
 and stop. Run them on a schedule, or swap in a processing-time trigger.
-Output tables and checkpoints are named after a digest of the source path, so
-two sources never share progress or output.
+Output tables and progress are named after a digest of the source path, so
+two sources never share either. A job whose output exists without its progress
+fails instead of counting rows twice or skipping them.
 """
 
 from __future__ import annotations
@@ -30,7 +27,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from quillstack.functions import text
@@ -38,13 +34,17 @@ from quillstack.operators import scoring
 from quillstack.plans import presets as P
 from quillstack.plans.roster import clean_entities_frame, clean_for_scoring_frame
 from quillstack.plans.scoring import DEFAULT_SCORER
-from quillstack.plans.updates import merge_roster_updates
+from quillstack.plans.updates import ORDER, newest_updates, roster_as_versions
 from quillstack.sources import catalog
 from quillstack.sources.files import TABLE_SCHEMAS, read_table, stream_path, table_path
 
 NAMESPACE = "streams"
 
 
+class LostProgressError(RuntimeError):
+    """A stream's output exists, but not the record of what it has read."""
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of Parquet files landing at ``path`` (a folder, or one
     delivered file), with a declared schema."""
@@ -55,12 +55,16 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
 
 
 def _names(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """(output table name, checkpoint folder) of a job over one source."""
-    digest = catalog.input_digest(job, source)
-    table = f"{job}_{digest}"
+    """(output table name, progress folder) of a job over one source."""
+    table = f"{job}_{catalog.input_digest(job, source)}"
     return table, f"{catalog.checkpoint_root(spark)}/streams/{table}"
 
 
+def _require_progress(spark: SparkSession, location: str, progress: str) -> None:
+    if catalog.path_exists(spark, location) and not catalog.path_exists(spark, f"{progress}/metadata"):
+        raise LostProgressError(f"{location} holds results, but {progress} has no progress; restore it or move the results away")
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` run to finish; re-raise its failure."""
     query.awaitTermination()
@@ -89,6 +93,7 @@ def append_stream(
     published table through the exactly-once file sink. Returns the table."""
     table, checkpoint = _names(spark, job, source)
     location = catalog.table_location(spark, NAMESPACE, table)
+    _require_progress(spark, location, checkpoint)
     stream = transform(read_stream(spark, source, schema, max_files_per_trigger))
     query = (
         stream.writeStream.format("parquet")
@@ -131,84 +136,54 @@ def holdout_scoring_stream(
     return spark.table(name)
 
 
-def upsert_stream(
+def reduce_stream(
     spark: SparkSession,
-    stream: DataFrame,
-    job: str,
     source: str,
-    keys: list[str],
-    empty_schema: T.StructType,
-    keep: Callable[[DataFrame], DataFrame] = lambda df: df,
-) -> str:
-    """Run an update-mode aggregation and replace the changed keys of a
-    published table after every micro-batch. Returns the table's name
-    within the streaming namespace."""
-    table, checkpoint = _names(spark, job, source)
-    if not catalog.table_exists(spark, NAMESPACE, table):
-        catalog.create_upsert_table(
-            spark.createDataFrame([], empty_schema), NAMESPACE, table, keys, f"{job} (empty)", allow_null_key=True,
-        )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = keep(batch).persist()
-        try:
-            catalog.upsert_by_key(
-                changed, NAMESPACE, table, keys, f"{job}: batch {batch_id}", allow_null_key=True
-            )
-        finally:
-            changed.unpersist()
+    schema: T.StructType,
+    reduce: Callable[[DataFrame], DataFrame],
+    job: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Partial results of all micro-batches so far, each made by ``reduce`` from
+    one batch's rows."""
+    table, progress = _names(spark, job, source)
+    location = catalog.table_location(spark, NAMESPACE, table)
+    _require_progress(spark, location, progress)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).write.mode("overwrite").parquet(f"{location}/batch={batch_id}")
 
     query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
+        read_stream(spark, source, schema, max_files_per_trigger).writeStream.foreachBatch(store)
+        .option("checkpointLocation", progress)
         .trigger(availableNow=True)
         .start()
     )
     run_to_completion(query)
-    return table
-
-
-REPORT_SCHEMA = T.StructType(
-    [T.StructField("Character", T.StringType())] + [T.StructField(c, T.LongType()) for c in P.COUNTERS]
-)
+    none = reduce(spark.createDataFrame([], schema))
+    if not catalog.path_exists(spark, location):
+        return none
+    return spark.read.schema(none.schema).parquet(location).select(*none.columns)
 
 
 def mention_report_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running per-speaker house-mention counts over arriving dialogue lines.
-
-    The state holds one row of totals per speaker key (its size follows the
-    number of speakers, not of lines). Only speakers with a mention are
-    published, so the table equals the batch mention report.
-    """
+    """Per-speaker house-mention counts over all dialogue lines that have arrived;
+    speakers with a mention only, so the result equals the batch mention report."""
     return speaker_mentions_stream(spark, table_path(data_dir, "script_lines"), max_files_per_trigger)
 
 
 def speaker_mentions_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``mention_report_stream`` over dialogue-line files landing at ``source``."""
-    lines = read_stream(spark, source, TABLE_SCHEMAS["script_lines"], max_files_per_trigger)
     flags = text.mention_flags("Sentence", P.HOUSE_KEYWORDS)
-    totals = (
-        lines.select(text.fold_key("Character").alias("Character"), *[f.alias(a) for a, f in flags.items()])
-        .groupBy("Character")
-        .agg(*[F.sum(a).cast("long").alias(a) for a in P.COUNTERS])
-    )
-    positive = F.lit(False)
-    for c in P.COUNTERS:
-        positive = positive | (F.col(c) > 0)
-    name = upsert_stream(
-        spark, totals, "mention_report", source, ["Character"], REPORT_SCHEMA, keep=lambda df: df.where(positive)
-    )
-    return catalog.read_keyed(spark, NAMESPACE, name)
 
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("Character").agg(*[F.sum(c).cast("long").alias(c) for c in P.COUNTERS])
+
+    def counted(lines: DataFrame) -> DataFrame:
+        return summed(lines.select(text.fold_key("Character").alias("Character"), *[f.alias(a) for a, f in flags.items()]))
 
-WINDOW_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
-    T.StructField("model_version", T.StringType()),
-    T.StructField("requests", T.LongType()),
-    T.StructField("failures", T.LongType()),
-])
+    parts = reduce_stream(spark, source, TABLE_SCHEMAS["script_lines"], counted, "mention_report", max_files_per_trigger)
+    return summed(parts).where(F.greatest(*P.COUNTERS) > 0)
 
 
 def score_requests_windowed(
@@ -216,28 +191,15 @@ def score_requests_windowed(
     data_dir: str,
     window: str = "10 minutes",
     max_delay: str = "60 minutes",
-    tolerance: str = "60 minutes",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Calls and failures per ten-minute window of sending time and model
     version, counting only calls answered at most ``max_delay`` after sending.
 
-    Calls arrive roughly in answer order, so once the stream has seen a call
-    sent at time t, any further on-time call was sent after about
-    t - ``max_delay``; the watermark on ``sent_at`` allows that delay plus
-    ``tolerance`` for out-of-order arrival. In append mode each window is
-    written to the published table exactly once, when the watermark passes
-    its end (no on-time call can change it any more), and its state is
-    dropped.
-
-    The returned result is the published (final) windows plus the windows
-    still open at the end of the run, read from the query's state store, so
-    it covers every call seen so far; the open ones are published later, once
-    final.
-    """
-    return windowed_call_counts(
-        spark, table_path(data_dir, "score_requests"), window, max_delay, tolerance, max_files_per_trigger
-    )
+    Whether a call counts depends on its own times alone, so the result is the
+    same in any order of arrival. A window is final once every call sent in it
+    has been answered or given up; until then, later runs may raise its counts."""
+    return windowed_call_counts(spark, table_path(data_dir, "score_requests"), window, max_delay, max_files_per_trigger)
 
 
 def windowed_call_counts(
@@ -245,110 +207,33 @@ def windowed_call_counts(
     source: str,
     window: str = "10 minutes",
     max_delay: str = "60 minutes",
-    tolerance: str = "60 minutes",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """``score_requests_windowed`` over scoring-log files landing at ``source``."""
-    table, checkpoint = _names(spark, "score_windows", source)
-    location = catalog.table_location(spark, NAMESPACE, table)
-    calls = read_stream(spark, source, TABLE_SCHEMAS["score_requests"], max_files_per_trigger)
-    on_time = calls.where(
-        F.col("received_at").isNotNull()
-        & (F.col("received_at") <= F.col("sent_at") + F.expr(f"INTERVAL {max_delay}"))
-    )
-    delay = f"{_minutes(max_delay) + _minutes(tolerance)} minutes"
-    counts = (
-        on_time.withWatermark("sent_at", delay)
-        .groupBy(F.window("sent_at", window).alias("w"), "model_version")
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.count(F.when(F.col("status_code") != 200, F.lit(1))).alias("failures"),
-        )
-        .select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            "model_version", "requests", "failures",
-        )
-    )
-    query = (
-        counts.writeStream.format("parquet")
-        .option("path", location)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_completion(query)
-    final = spark.read.schema(WINDOW_SCHEMA).parquet(location)
-    return final.unionByName(open_windows(spark, checkpoint))
-
-
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Windows still held in the aggregation state of a windowed-count query
-    (not yet final), with their counts so far.
-
-    The state rows are keyed by (window, model_version); their values are the
-    two count buffers, in the order the counts were declared.
-    """
-    try:
-        state = spark.read.format("statestore").load(checkpoint)
-    except AnalysisException:
-        # No batch has committed state yet: nothing is open.
-        return spark.createDataFrame([], WINDOW_SCHEMA)
-    # Both buffers are named "count"; a struct cast renames them by position.
-    values = F.col("value").cast("struct<requests:bigint,failures:bigint>")
-    return state.select(
-        F.col("key.window.start").alias("window_start"),
-        F.col("key.window.end").alias("window_end"),
-        F.col("key.model_version").alias("model_version"),
-        values.getField("requests").alias("requests"),
-        values.getField("failures").alias("failures"),
-    )
+    keys = ["window_start", "window_end", "model_version"]
 
+    def counted(calls: DataFrame) -> DataFrame:
+        on_time = calls.where(F.col("received_at") <= F.col("sent_at") + F.expr(f"INTERVAL {max_delay}"))
+        return on_time.select(F.window("sent_at", window).alias("w"), "model_version", "status_code").groupBy(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "model_version"
+        ).agg(F.count("*").alias("requests"), F.count_if(F.col("status_code") != 200).alias("failures"))
 
-def _minutes(interval: str) -> int:
-    amount, unit = interval.split()
-    factor = {"minute": 1, "minutes": 1, "hour": 60, "hours": 60}[unit]
-    return int(amount) * factor
+    parts = reduce_stream(spark, source, TABLE_SCHEMAS["score_requests"], counted, "score_windows", max_files_per_trigger)
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("requests", "failures")])
 
 
 def roster_updates_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge roster corrections as they arrive: per micro-batch, upsert by Id
-    keeping the newest export. Late or replayed rows older than the stored
-    version change nothing, so the result matches the batch merge whatever
-    the batch boundaries."""
+    """The roster with all corrections that have arrived merged by Id, keeping the
+    newest export, whatever the order of arrival."""
     return roster_versions_stream(
-        spark, table_path(data_dir, "roster_updates"), read_table(spark, data_dir, "roster"),
-        table_path(data_dir, "roster"), max_files_per_trigger,
+        spark, table_path(data_dir, "roster_updates"), read_table(spark, data_dir, "roster"), max_files_per_trigger
     )
 
 
-def roster_versions_stream(
-    spark: SparkSession,
-    source: str,
-    roster: DataFrame,
-    roster_source: str,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """``roster_updates_stream`` over correction files landing at ``source``,
-    starting from ``roster`` (identified by ``roster_source``)."""
-    table, checkpoint = _names(spark, "roster_versions", source)
-    stream = read_stream(spark, source, TABLE_SCHEMAS["roster_updates"], max_files_per_trigger)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_roster_updates(spark, roster, batch, NAMESPACE, table, roster_source)
-
-    query = (
-        stream.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_completion(query)
-    if not catalog.table_exists(spark, NAMESPACE, table):
-        # No update has arrived yet: the table is the roster itself.
-        merge_roster_updates(spark, roster, spark.createDataFrame([], TABLE_SCHEMAS["roster_updates"]),
-                             NAMESPACE, table, roster_source)
-    return catalog.read_keyed(spark, NAMESPACE, table).select(*TABLE_SCHEMAS["roster_updates"].fieldNames())
+def roster_versions_stream(spark: SparkSession, source: str, roster: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``roster_updates_stream`` over correction files landing at ``source``, applied to ``roster``."""
+    newest = reduce_stream(spark, source, TABLE_SCHEMAS["roster_updates"], newest_updates, "roster_versions", max_files_per_trigger)
+    return catalog.newest_per_key(roster_as_versions(roster).unionByName(newest), ["Id"], ORDER)
 
 
 # ---------------------------------------------------------------- result SQL

@@ -87,8 +87,31 @@ def test_upsert_is_idempotent_and_keeps_newest(spark):
     seed = spark.createDataFrame([("1", "old", None), ("2", "keep", None)], "Id string, v string, at timestamp")
     ups = spark.createDataFrame([("1", "late", t0), ("1", "new", t2), ("1", "mid", t1), ("3", "added", t1)],
                                 "Id string, v string, at timestamp")
-    catalog.upsert_by_key(ups, "t_up", "rows", ["Id"], "merge", order="at", seed=seed, buckets=4)
+    catalog.upsert_by_key(ups, "t_up", "rows", ["Id"], "merge", order="at", seed=seed)
     first = rows_of(catalog.read_keyed(spark, "t_up", "rows"))
     catalog.upsert_by_key(ups, "t_up", "rows", ["Id"], "merge again", order="at")
     assert rows_of(catalog.read_keyed(spark, "t_up", "rows")) == first
     assert [r[:2] for r in first] == [("1", "new"), ("2", "keep"), ("3", "added")]
+
+
+def test_upsert_leaves_stored_files_alone(spark):
+    seed = spark.createDataFrame([("1", "old"), ("2", "keep")], "Id string, v string")
+    catalog.create_versioned_table(seed, "t_files", "rows", ["Id"], "seed")
+
+    def files():
+        found = spark.table("t_files.rows").select("_metadata.file_path", "_metadata.file_modification_time")
+        return set(map(tuple, found.distinct().collect()))
+
+    before = files()
+    catalog.upsert_by_key(spark.createDataFrame([("1", "new"), ("3", "added")], "Id string, v string"), "t_files", "rows", ["Id"], "merge")
+    assert before < files()
+    assert rows_of(catalog.read_keyed(spark, "t_files", "rows")) == [("1", "new"), ("2", "keep"), ("3", "added")]
+
+
+def test_bucket_count_stays_under_sparks_limit(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "400000")
+        assert catalog.default_buckets(spark) <= 100_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

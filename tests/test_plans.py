@@ -3,6 +3,10 @@ filters and no Python; counts combine map-side."""
 
 from __future__ import annotations
 
+import shutil
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from quillstack.plans import dialogue, roster, signs
 
 
@@ -58,3 +62,23 @@ def test_no_job_plans_a_cross_product_or_row_python(spark, sf001):
         plan = plan_of(job(spark, sf001))
         for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert banned not in plan, (job.__name__, banned)
+
+
+def test_a_replaced_table_is_checked_and_read_anew(spark, sf001, tmp_path):
+    from quillstack.plans import roster, updates
+    from quillstack.sources.files import MissingColumnsError
+
+    for table in ("roster", "roster_updates"):
+        shutil.copy(f"{sf001}/{table}.parquet", tmp_path / f"{table}.parquet")
+    before = updates.roster_updates_upsert(spark, str(tmp_path)).count()
+    table = pq.read_table(tmp_path / "roster.parquet")
+    untouched = set(table["Id"].to_pylist()) - set(pq.read_table(tmp_path / "roster_updates.parquet")["Id"].to_pylist())
+    changed = table.set_column(table.schema.get_field_index("Job"), "Job", pa.array(["Archivist"] * table.num_rows))
+    pq.write_table(changed, tmp_path / "roster.parquet")
+    spark.catalog.clearCache()
+    after = updates.roster_updates_upsert(spark, str(tmp_path))
+    assert after.count() == before
+    assert after.where(after.exported_at.isNull() & (after.Job == "Archivist")).count() == len(untouched)
+    pq.write_table(changed.drop_columns(["Wand"]), tmp_path / "roster.parquet")
+    with pytest.raises(MissingColumnsError):
+        roster.roster_read(spark, str(tmp_path))

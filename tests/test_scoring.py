@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 import json
 
 import pytest
@@ -61,11 +63,11 @@ def test_malformed_payload_fails_strict_parse(spark):
 def test_payload_validity(spark):
     # Made-up payload texts, some deliberately malformed.
     texts = ['[{"a": "1"}]', '[ {"a": null} ]', "", '[{"a": "1"', "[{a: 1}]", "[]", '{"a": "1"}',
-             '[{"a": "1"}, {"a": "2"}]', "[1]", "not json", None]
+             '[{"a": "1"}, {"a": "2"}]', "[1]", "not json", None,
+             "[{'a': '1'}]", '[{"a": "1"}] and more', '[{"a": "1"}], [{"a": "2"}]', '\n[{"a": "1"}]\n']
     df = spark.createDataFrame([(t,) for t in texts], "p string")
-    want = [True, True, False, False, False, False, False, False, False, False, False]
-    got = [r[0] for r in df.select(payload.is_single_record_array("p")).collect()]
-    assert got == want
+    want = [True, True, False, False, False, False, False, False, False, False, False,
+            False, False, False, True]
     parsed = df.select("p", payload.parse_payload("p", ["a"], strict=False).alias("r"))
     assert [r[0] for r in parsed.select(payload.holds_one_record("p", "r")).collect()] == want
 
@@ -83,3 +85,33 @@ def test_parse_undoes_build_for_any_text(spark, rows):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
     for text in (r["p"] for r in built.collect()):
         assert list(json.loads(text)[0]) == P.PAYLOAD_FIELDS
+
+
+@pytest.mark.parametrize("text", ["[{'a': '1'}]", '[{"a": "1"}] and more', '[{"a": "1"}], []', '[{"a": "1"'])
+def test_strict_parsing_fails_on_malformed_text(spark, text):
+    # Made-up malformed payloads.
+    df = spark.createDataFrame([(text,)], "p string")
+    with pytest.raises(Exception, match="MALFORMED_RECORD|one JSON value"):
+        df.select(payload.parse_payload("p", ["a"])).collect()
+
+
+def test_a_failing_scorer_is_called_once(tmp_path):
+    # A session of its own, since the number of task attempts is fixed at its start.
+    program = """
+import sys
+from pyspark.sql import SparkSession
+from quillstack.operators import scoring
+spark = (SparkSession.builder.master("local[2,4]").config("spark.ui.enabled", "false")
+         .config("spark.sql.warehouse.dir", sys.argv[1] + "/warehouse").getOrCreate())
+def broken(rows, log=sys.argv[1] + "/calls"):
+    with open(log, "a") as file:
+        file.write("called\\n")
+    raise RuntimeError("model unavailable")
+try:
+    scoring.score_all_or_fail(spark.createDataFrame([("x", "y")], "Name string, a string").coalesce(1), broken, ["a"], ["Name"])
+except scoring.ScorerFailedError as error:
+    print("failed:", error)
+"""
+    done = subprocess.run([sys.executable, "-c", program, str(tmp_path)], check=True, capture_output=True, text=True)
+    assert "model unavailable" in done.stdout
+    assert (tmp_path / "calls").read_text() == "called\n"

@@ -4,6 +4,8 @@ equal to their batch jobs."""
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import tempfile
 
 import pyarrow.parquet as pq
@@ -106,11 +108,10 @@ def test_roster_corrections_in_any_arrival_order(spark, odd):
 
     files = list(reversed(split_table(os.path.join(odd, "roster_updates.parquet"), 4)))
     roster_rows = read_table(spark, odd, "roster")
-    roster_source = os.path.join(odd, "roster.parquet")
     folder = stage(files, 2)
-    jobs.roster_versions_stream(spark, folder, roster_rows, roster_source, max_files_per_trigger=1)
+    jobs.roster_versions_stream(spark, folder, roster_rows, max_files_per_trigger=1)
     folder = stage(files, 4)
-    got = rows_of(jobs.roster_versions_stream(spark, folder, roster_rows, roster_source, max_files_per_trigger=1))
+    got = rows_of(jobs.roster_versions_stream(spark, folder, roster_rows, max_files_per_trigger=1))
     assert got == sql_rows(odd, updates.MERGED_ROSTER_SQL)
 
 
@@ -128,3 +129,58 @@ def test_scorer_error_stops_the_scoring_stream(spark, sf001):
     folder = stage(split_table(os.path.join(sf001, "roster_holdout.parquet"), 2), 2)
     with pytest.raises(Exception, match="model unavailable"):
         jobs.append_stream(spark, folder, TABLE_SCHEMAS["roster_holdout"], score, "t_broken_scorer")
+
+
+def test_windowed_counts_in_reverse_order_of_arrival(spark, sf001):
+    from conftest import sql_rows
+
+    files = list(reversed(split_table(os.path.join(sf001, "score_requests.parquet"), 4)))
+    jobs.windowed_call_counts(spark, stage(files, 1), max_files_per_trigger=1)
+    jobs.windowed_call_counts(spark, stage(files, 3), max_files_per_trigger=1)
+    got = rows_of(jobs.windowed_call_counts(spark, stage(files, 4), max_files_per_trigger=1))
+    assert got == sql_rows(sf001, jobs.WINDOW_COUNTS_SQL)
+
+
+APPLICATION = """
+import sys
+from pyspark.sql import SparkSession
+from quillstack.streaming import jobs
+data, home = sys.argv[1:]
+spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4")
+         .config("spark.sql.session.timeZone", "UTC").config("spark.sql.warehouse.dir", home + "/warehouse")
+         .config("spark.checkpoint.dir", home + "/checkpoints").getOrCreate())
+for name in ("roster_stream_ingest", "holdout_scoring_stream", "mention_report_stream", "score_requests_windowed", "roster_updates_stream"):
+    getattr(jobs, name)(spark, data).write.mode("overwrite").parquet(f"{home}/results/{name}")
+"""
+
+
+def test_streams_resume_in_a_new_application(spark, odd, tmp_path):
+    from conftest import sql_rows
+    from quillstack.plans import updates
+
+    data = tmp_path / "data"
+    streamed = {t: pq.read_table(os.path.join(odd, f"{t}.parquet")) for t in ("roster", "roster_holdout", "script_lines", "score_requests", "roster_updates")}
+    for part in range(2):
+        for name, table in streamed.items():
+            (data / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            half = table.num_rows // 2
+            pq.write_table(table.slice(half * part, None if part else half), data / f"{name}.parquet" / f"part-{part}.parquet")
+        subprocess.run([sys.executable, "-c", APPLICATION, str(data), str(tmp_path)], check=True)
+
+    def result(name):
+        return rows_of(spark.read.parquet(str(tmp_path / "results" / name)))
+
+    assert result("roster_stream_ingest") == rows_of(roster.clean_entities(spark, odd))
+    assert result("holdout_scoring_stream") == rows_of(scoring_jobs.validation_scoring(spark, odd))
+    assert result("mention_report_stream") == rows_of(dialogue.mention_report(spark, odd))
+    assert result("score_requests_windowed") == sql_rows(odd, jobs.WINDOW_COUNTS_SQL)
+    assert result("roster_updates_stream") == sql_rows(odd, updates.MERGED_ROSTER_SQL)
+
+
+def test_output_without_progress_fails(spark, sf001):
+    source = os.path.join(sf001, "score_requests.parquet")
+    table, _ = jobs._names(spark, "t_lost", source)
+    location = jobs.catalog.table_location(spark, jobs.NAMESPACE, table)
+    spark.range(1).write.parquet(f"{location}/batch=0")
+    with pytest.raises(jobs.LostProgressError):
+        jobs.reduce_stream(spark, source, jobs.TABLE_SCHEMAS["score_requests"], lambda df: df, "t_lost")
