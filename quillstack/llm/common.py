@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quillstack.sources import catalog
@@ -13,15 +11,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A folder name not used before, in the storage that all executors share."""
-    return f"{catalog.checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to shared storage and read back: later steps reread the
     files instead of computing the rows again, also after an executor is lost."""
-    path = new_folder(df.sparkSession, purpose)
+    path = catalog.new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

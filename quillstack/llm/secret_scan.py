@@ -28,6 +28,9 @@ MARK = "[SECRET]"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _STATES = len(ALPHABET) + 1
 
+#: How many observations the frequency of a single character counts for in a pair's.
+_LEAN = 5.0
+
 _BLOCK = 256
 
 
@@ -124,8 +127,8 @@ def pair_log_ratios(samples: DataFrame) -> list[float]:
     identifiers, for each pair, from samples (value, is_random).
 
     The counts are one aggregation over all samples; the result has a fixed
-    size, one number for each pair of states. Every pair counts as seen half a
-    time more than it was, so a class without samples is uniform.
+    size, one number for each pair of states. Pairs seen rarely lean on how common
+    the character is by itself, and a class without samples is uniform.
     """
     codes = F.col("codes")
     pairs = F.zip_with(F.concat(F.array(F.lit(0)), F.slice(codes, F.lit(1), F.size(codes) - 1)), codes, lambda a, b: a * _STATES + b)
@@ -135,14 +138,18 @@ def pair_log_ratios(samples: DataFrame) -> list[float]:
         .select("is_random", F.explode(pairs).alias("pair"))
         .groupBy("is_random", "pair").count().collect()
     )
-    seen = {True: [0.5] * _STATES**2, False: [0.5] * _STATES**2}
+    seen = {True: [0.0] * _STATES**2, False: [0.0] * _STATES**2}
     for row in counts:
         if row["is_random"] is not None:
             seen[row["is_random"]][row["pair"]] += row["count"]
 
-    def logs(table: list[float]) -> list[float]:
-        rows = [table[i:i + _STATES] for i in range(0, len(table), _STATES)]
-        return [math.log(v / sum(r)) for r in rows for v in r]
+    def logs(pairs: list[float]) -> list[float]:
+        single = [sum(pairs[c::_STATES]) + 0.5 for c in range(_STATES)]
+        total, out = sum(single), []
+        for last in range(0, len(pairs), _STATES):
+            row = pairs[last:last + _STATES]
+            out += [math.log((n + _LEAN * s / total) / (sum(row) + _LEAN)) for n, s in zip(row, single, strict=True)]
+        return out
 
     return [a - b for a, b in zip(logs(seen[True]), logs(seen[False]), strict=True)]
 

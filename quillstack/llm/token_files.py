@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quillstack.llm.common import new_folder, read_table
+from quillstack.llm.common import read_table
 from quillstack.llm.tokens import library_encoder, read_file, row_slices
+from quillstack.sources.catalog import new_folder
 
 #: Ids per word and bits per id, by selector.
 COUNT = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3])
@@ -31,6 +32,8 @@ BITS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20])
 ESCAPE = 2**20 - 1
 BLOCK_IDS = 1024
 
+FILE_SCHEMA = "doc_id long, n_ids long, words binary, block_start binary, escaped binary"
+
 SHARD_DOCUMENTS, MOST_SHARDS = 8192, 2000
 
 
@@ -147,7 +150,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
             })
 
     coded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        encode, "shard int, doc_id long, n_ids long, words binary, block_start binary, escaped binary"
+        encode, f"shard int, {FILE_SCHEMA}"
     )
     coded.repartition("shard").sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
 
@@ -170,7 +173,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
                     columns["ids"] = pa.array(lists, pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_pydict(columns)
 
-    files = spark.read.parquet(path)
+    files = spark.read.schema(f"{FILE_SCHEMA}, shard int").parquet(path)
     ids = ["ids"] * with_ids
     rows = files.mapInArrow(decode, "shard int, doc_id long, n_ids long, ids_crc32 long" + ", ids array<int>" * with_ids)
     totals = files.groupBy("shard").agg(F.sum("n_ids").alias("total"))

@@ -93,7 +93,7 @@ class PieceEncoder:
                 keys += pieces
             stops.append(len(keys))
         at = self._places(keys)
-        begins = [0, *stops[:-1]]
+        begins = [0, *stops][:len(stops)]
         joined = np.flatnonzero(at == _JOINED)
         odd = set(np.searchsorted(stops, joined, side="right").tolist())
         out = []
