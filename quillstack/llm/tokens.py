@@ -9,6 +9,7 @@ once per worker while it stays in the memory, which has a fixed size.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
@@ -70,6 +71,8 @@ class PieceEncoder:
         flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
         self.ids = np.concatenate((self.ids, flat))
         self.start = np.concatenate((self.start, self.start[-1] + np.cumsum(sizes)))
+        # What is remembered has no cycles; the collector needn't visit it again.
+        gc.freeze()
 
     def _places(self, keys: list[str]) -> np.ndarray:
         at = np.fromiter(map(self.place.get, keys, repeat(_NEW)), np.int64, len(keys))
@@ -113,7 +116,24 @@ def library_encoder(definition: bytes) -> PieceEncoder:
 
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
-    return PieceEncoder(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    # No split pattern cuts a run of ASCII letters, so such a word goes to the merge
+    # model directly, in the form that the tokenizer's own first steps give it.
+    normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    after_space = tokenizer.pre_tokenizer.pre_tokenize_str(normal(" a"))[0][0].removesuffix("a")
+    folded = str.lower if normal("A") == "a" else str
+    merge = tokenizer.model.tokenize
+
+    def encode(words: list[str]) -> list[list[int]]:
+        found = []
+        for word in words:
+            letters = word.removeprefix(" ")
+            if letters.isascii() and letters.isalpha():
+                found.append([t.id for t in merge(folded(letters if letters is word else after_space + letters))])
+            else:
+                found.append(tokenizer.encode(word, add_special_tokens=False).ids)
+        return found
+
+    return PieceEncoder(encode)
 
 
 def read_file(path: str) -> bytes:
