@@ -62,7 +62,7 @@ def house_pipeline(rows: DataFrame) -> Pipeline:
     bags = [HashingTF(inputCol=f"{c}_terms", outputCol=f"{c}_bag", binary=True, numFeatures=4096) for c in LISTS]
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in values] + [f"{c}_bag" for c in LISTS], outputCol="features")
     label = StringIndexer(inputCol=LABEL, outputCol="label", stringOrderType="alphabetAsc").fit(rows)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=50)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=20)
     back = IndexToString(inputCol="prediction", outputCol="predicted_house", labels=label.labels)
     return Pipeline(stages=[indexer, encoder, *bags, assembler, label, lr, back])
 
