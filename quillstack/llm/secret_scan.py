@@ -56,6 +56,9 @@ ACCESS = Kind("access", "AKIA[A-Z0-9]{14,}", 0, lambda value: F.lit(True))
 HEX = Kind("hex", "[0-9a-f]{16,}", 0, lambda value: F.lit(True))
 BASE = (ASSIGN, ACCESS, HEX)
 LONG_TOKEN = "[A-Za-z0-9+/_=-]{20,}"
+#: Words joined as in identifiers. It never goes back over what it has matched: going
+#: back needs a stack as deep as the token is long.
+PLAIN_WORDS = r"\b(?:[-_/]?+[A-Za-z][a-z]++)++\b"
 
 
 def _sums_before(values: Column, start: Column) -> Column:
@@ -175,7 +178,7 @@ def corpus_samples(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     assigned = F.filter(F.regexp_extract_all(text, F.lit(ASSIGN.pattern), F.lit(2)), lambda v: (F.length(v) >= 16) & v.rlike("[0-9]"))
     found = F.concat(assigned, *(F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0)) for k in (ACCESS, HEX)))
-    plain = F.regexp_extract_all(text, F.lit(r"\b[A-Za-z][a-z]+(?:[-_/]?[A-Za-z][a-z]+)*\b"), F.lit(0))
+    plain = F.regexp_extract_all(text, F.lit(PLAIN_WORDS), F.lit(0))
 
     def labelled(values: Column, label: bool) -> Column:
         return F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(label).alias("is_random")))

@@ -7,8 +7,8 @@ headers, and Spark's text writer stores the records byte for byte, so archives
 can go to any storage that Spark writes to.
 
 A null payload is an empty one. A null URL is left out of the headers, and
-line breaks in it are percent-encoded. Ids must be unique
-and not null.
+line breaks in it are percent-encoded. Every row becomes one record, also if it
+repeats another one or has no id; such a record's id ends in ``none``.
 """
 
 from __future__ import annotations
@@ -41,17 +41,17 @@ def payload_digest(payload: Column) -> Column:
 
 
 def mark_revisits(pages: DataFrame, smallest: int = 0) -> DataFrame:
-    """(id, digest, bytes, original) for records (id, payload): ``original`` is the
-    record that keeps the payload, or null for that record itself.
+    """(id, digest, bytes, original) for each distinct id and payload: ``original`` is
+    the id of the record that keeps the payload, or null for that record itself.
 
     Payloads under ``smallest`` bytes are never shared. The largest id of each
     digest comes from an aggregation, so a payload with very many copies is
     reduced before it is shuffled.
     """
-    headers = pages.select("id", payload_digest(F.col("payload")).alias("digest"), F.octet_length("payload").cast("long").alias("bytes"))
+    headers = pages.select("id", payload_digest(F.col("payload")).alias("digest"), F.octet_length("payload").cast("long").alias("bytes")).distinct()
     firsts = headers.where(F.col("bytes") >= smallest).groupBy("digest").agg(F.max("id").alias("original"))
     return headers.join(firsts, "digest", "left").select(
-        "id", "digest", "bytes", F.when((F.col("bytes") >= smallest) & (F.col("original") != F.col("id")), F.col("original")).alias("original")
+        "id", "digest", "bytes", F.when((F.col("bytes") >= smallest) & ~F.col("original").eqNullSafe(F.col("id")), F.col("original")).alias("original")
     )
 
 
@@ -64,13 +64,15 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
 
     Revisit records carry the headers of the visit and no payload."""
     pages = pages.select("id", "uri", F.coalesce(F.col("payload").cast("binary"), F.lit(b"")).alias("payload"))
+    marked = mark_revisits(pages, smallest).withColumnRenamed("id", "marked_id")
+    same = F.col("id").eqNullSafe(F.col("marked_id")) & (payload_digest(F.col("payload")) == F.col("digest"))
     revisits = F.col("original").isNotNull()
     uri = F.replace(F.replace("uri", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     block = F.length(F.lit(_HTTP)) + F.when(revisits, 0).otherwise(F.col("bytes"))
     head = F.concat(
         F.lit("WARC/1.1\r\n"),
         _header("WARC-Type", F.when(revisits, "revisit").otherwise("response")),
-        _header("WARC-Record-ID", F.concat(F.lit(f"<{_ID}"), F.col("id").cast("string"), F.lit(">"))),
+        _header("WARC-Record-ID", F.concat(F.lit(f"<{_ID}"), F.coalesce(F.col("id").cast("string"), F.lit("none")), F.lit(">"))),
         _header("WARC-Date", F.lit(date)),
         _header("WARC-Target-URI", uri),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
@@ -81,7 +83,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
         F.lit("\r\n" + _HTTP),
     )
     body = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
-    records = mark_revisits(pages, smallest).join(pages, "id").select(
+    records = pages.join(marked, same).select(
         F.concat(head.cast("binary"), body, F.lit(b"\r\n")).cast("string").alias("record")
     )
     records.write.option("lineSep", "\r\n").text(path)
@@ -124,10 +126,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """``records`` with each revisit's payload length taken from the response it refers to."""
-    originals = records.where(F.col("record_type") == "response").select(
-        F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("original_bytes")
-    )
-    return records.join(originals, "refers_to", "left").withColumn(
+    originals = records.where(F.col("record_type") == "response").groupBy(
+        F.col("record_id").alias("refers_to"), "payload_digest"
+    ).agg(F.max("payload_bytes").alias("original_bytes"))
+    return records.join(originals, ["refers_to", "payload_digest"], "left").withColumn(
         "payload_bytes", F.coalesce("payload_bytes", "original_bytes")
     ).select(records.columns)
 
@@ -139,7 +141,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(pages, path)
 
     def number(urn: str) -> Column:
-        return F.substring(urn, len(_ID) + 1, 20).cast("long")
+        return F.substring(urn, len(_ID) + 1, 20).try_cast("long")
 
     return resolve_revisits(read_archives(spark, path)).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
