@@ -90,18 +90,45 @@ def require_columns(present: Iterable[str], required: Iterable[str], what: str)
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+#: By type, what a column reads as in a file that lacks it: values that no delivery holds.
+_ABSENT = {
+    "string": "'\uffff absent'", "bigint": "-9223372036854775807", "int": "-2147483647",
+    "timestamp": "TIMESTAMP '9999-01-01 00:00:00'",
+}
+
+
+def require_in_every_file(spark: SparkSession, path: str, fields: Sequence[T.StructField]) -> None:
+    """Fail when a Parquet file at ``path`` lacks one of ``fields``.
+
+    Executors look for the values that stand for an absent column. Statistics rule
+    them out in every file that has the columns, so little more than footers is read.
+    """
+    marks = {f.name: _ABSENT[f.dataType.simpleString()] for f in fields}
+    schema = T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": marks[f.name]}) for f in fields])
+    absent = F.lit(False)
+    for name, mark in marks.items():
+        absent |= F.col(name) == F.expr(mark)
+    found = spark.read.schema(schema).parquet(path).where(absent).select("_metadata.file_path").head(1)
+    if found:
+        raise MissingColumnsError(f"{found[0][0]} lacks one of the required columns: {', '.join(marks)}")
+
+
 def read_parquet_declared(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     required: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read Parquet with a declared schema after checking the file's own columns.
+    """Read Parquet with a declared schema after checking the columns of every file.
 
-    The check reads a footer on every call, so a replaced file is checked anew.
+    The check reads footers on every call, so a replaced file is checked anew.
     Columns beyond the declared ones are not read at all (pruned at the scan).
     """
-    require_columns(spark.read.parquet(path).columns, required if required is not None else schema.fieldNames(), path)
+    delivered = spark.read.parquet(path)
+    required = schema.fieldNames() if required is None else required
+    require_columns(delivered.columns, required, path)
+    if required and len(delivered.inputFiles()) > 1:
+        require_in_every_file(spark, path, [schema[c] for c in required])
     return spark.read.schema(schema).parquet(path)
 
 
