@@ -4,7 +4,8 @@ Of all records with one payload, that with the largest id keeps it as a
 response; the others become revisit records that refer to it. Only headers
 (id, digest, length) are grouped by digest. Each record then gets its own
 headers, and Spark's text writer stores the records byte for byte, so archives
-can go to any storage that Spark writes to.
+can go to any storage that Spark writes to. A file is one gzip stream; unpack it for
+tools that seek to single records.
 
 A null payload is an empty one. A null URL is left out of the headers, and
 line breaks in it are percent-encoded. Every row becomes one record, also if it
@@ -14,6 +15,7 @@ repeats another one or has no id; such a record's id ends in ``none``.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -59,13 +61,16 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
 
-def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z", smallest: int = 0) -> None:
-    """Write (id, uri, payload) rows as deduplicated archives.
+def write_archives(
+    pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z", smallest: int = 0, compression: str = "gzip"
+) -> None:
+    """Write (id, uri, payload) rows as deduplicated archives; ``compression`` is ``gzip`` or ``none``.
 
     Revisit records carry the headers of the visit and no payload."""
     pages = pages.select("id", "uri", F.coalesce(F.col("payload").cast("binary"), F.lit(b"")).alias("payload"))
     marked = mark_revisits(pages, smallest).withColumnRenamed("id", "marked_id")
-    same = F.col("id").eqNullSafe(F.col("marked_id")) & (payload_digest(F.col("payload")) == F.col("digest"))
+    keyed = pages.withColumn("own_digest", payload_digest(F.col("payload")))
+    same = F.col("id").eqNullSafe(F.col("marked_id")) & (F.col("own_digest") == F.col("digest"))
     revisits = F.col("original").isNotNull()
     uri = F.replace(F.replace("uri", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     block = F.length(F.lit(_HTTP)) + F.when(revisits, 0).otherwise(F.col("bytes"))
@@ -83,10 +88,10 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
         F.lit("\r\n" + _HTTP),
     )
     body = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
-    records = pages.join(marked, same).select(
+    records = keyed.join(marked, same).select(
         F.concat(head.cast("binary"), body, F.lit(b"\r\n")).cast("string").alias("record")
     )
-    records.write.option("lineSep", "\r\n").text(path)
+    records.write.option("lineSep", "\r\n").option("compression", compression).text(path)
 
 
 def _parse(data: bytes) -> Iterator[tuple]:
@@ -117,7 +122,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         types = [pa.string()] * 5 + [pa.int64()]
         for batch in batches:
             for file in batch.column("content"):
-                rows = list(_parse(file.as_py()))
+                data = file.as_py()
+                rows = list(_parse(gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data))
                 columns = list(zip(*rows, strict=True)) or [()] * 6
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
