@@ -4,7 +4,9 @@ Three patterns find assigned passwords and keys, access key ids and long hex
 strings. Other long tokens are judged by two first-order Markov models over
 characters, one of random strings and one of ordinary identifiers: a token is
 reported when the log-likelihood ratio of the two exceeds a margin. The models
-are character-pair counts over labelled samples.
+are character-pair counts over labelled samples, beside fixed shares for every
+alphabet that secrets use and for the usual styles of identifiers: what a corpus
+happens to hold, such as hex keys and prose alone, doesn't decide what is found.
 
 Everything is Spark SQL on single rows: no shuffle, no Python, and work that
 stays close to linear in the length of a text. Null and empty texts hold no
@@ -14,13 +16,14 @@ spans. Spans count code points; the end is exclusive.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstack.llm.common import read_table
+from quillstack.llm.identifier_words import WORDS
 
 MARK = "[SECRET]"
 
@@ -28,6 +31,12 @@ MARK = "[SECRET]"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _STATES = len(ALPHABET) + 1
 
+#: Alphabets of random strings: base62, base64, base32 and hex.
+SECRET_ALPHABETS = (ALPHABET[:62], ALPHABET[:64], ALPHABET[:26] + "234567", "0123456789abcdef")
+
+#: Pairs that each of these alphabets counts for, and random samples at most.
+_SHARE = 50_000.0
+
 #: How many observations the frequency of a single character counts for in a pair's.
 _LEAN = 5.0
 
@@ -125,13 +134,53 @@ def _letters(token: Column) -> Column:
     return F.transform(F.filter(F.split(token, ""), lambda c: c != ""), lambda c: F.instr(F.lit(ALPHABET), c))
 
 
+def _random_pairs(alphabet: str) -> list[float]:
+    """Expected pair counts of random strings of 32 characters, ``_SHARE`` in all."""
+    states = [ALPHABET.index(c) + 1 for c in alphabet]
+    pairs = [0.0] * _STATES**2
+    for c in states:
+        pairs[c] = _SHARE / 32 / len(states)
+        for last in states:
+            pairs[last * _STATES + c] = _SHARE * 31 / 32 / len(states) ** 2
+    return pairs
+
+
+def _identifiers() -> Iterator[str]:
+    """Three words each, in the usual styles; some end in a number."""
+    n = len(WORDS)
+    for i in range(n):
+        words = [WORDS[(i + k * n // 3) % n] for k in range(3)]
+        capitals = [w.capitalize() for w in words]
+        numbered = words if i % 4 else [*words, str(i // 4 % 10)]
+        yield from (joint.join(numbered) for joint in "_-/")
+        yield from ("_".join(numbered).upper(), "".join(words), "".join(capitals), words[0] + "".join(capitals[1:]))
+
+
+def _identifier_pairs() -> list[float]:
+    pairs = [0.0] * _STATES**2
+    for name in _identifiers():
+        last = 0
+        for c in name:
+            state = ALPHABET.index(c) + 1
+            pairs[last * _STATES + state] += 1
+            last = state
+    return pairs
+
+
+def _beside(known: list[float], samples: list[float], most: float) -> list[float]:
+    """``known`` plus ``samples``, scaled down to ``most`` pairs if there are more."""
+    scale = min(1.0, most / max(sum(samples), 1.0))
+    return [k + scale * s for k, s in zip(known, samples, strict=True)]
+
+
 def pair_log_ratios(samples: DataFrame) -> list[float]:
     """log P(character | previous one) in random strings over that in ordinary
     identifiers, for each pair, from samples (value, is_random).
 
     The counts are one aggregation over all samples; the result has a fixed
     size, one number for each pair of states. Pairs seen rarely lean on how common
-    the character is by itself, and a class without samples is uniform.
+    the character is by itself. Samples add to what is known of each class, but never
+    outweigh it: many keys of one alphabet don't hide those of another.
     """
     codes = F.col("codes")
     pairs = F.zip_with(F.concat(F.array(F.lit(0)), F.slice(codes, F.lit(1), F.size(codes) - 1)), codes, lambda a, b: a * _STATES + b)
@@ -154,7 +203,10 @@ def pair_log_ratios(samples: DataFrame) -> list[float]:
             out += [math.log((n + _LEAN * s / total) / (sum(row) + _LEAN)) for n, s in zip(row, single, strict=True)]
         return out
 
-    return [a - b for a, b in zip(logs(seen[True]), logs(seen[False]), strict=True)]
+    strings = [sum(shares) for shares in zip(*map(_random_pairs, SECRET_ALPHABETS), strict=True)]
+    names = _identifier_pairs()
+    random, ordinary = _beside(strings, seen[True], _SHARE), _beside(names, seen[False], sum(names))
+    return [a - b for a, b in zip(logs(random), logs(ordinary), strict=True)]
 
 
 def random_token(log_ratios: list[float], margin: float = 12.0) -> Kind:
