@@ -31,22 +31,28 @@ SEQUENCE_TOKENS = 4096
 #: Pieces of one length are numbered in this many independent groups.
 GROUPS = 32
 
-#: Steps of search for one filling, and changes of earlier fillings in all.
+#: Steps of search for one filling, and changes of earlier fillings in one search.
 FILLING_STEPS, REVISIONS = 400, 2_000
 
+#: The first search takes the first filling without waste, and changes fillings only where
+#: at most ``NARROW`` lengths are left. If fewer sequences may be possible, a second one
+#: changes fillings anywhere and chooses among up to ``WIDE`` without waste.
+NARROW, WIDE = 64, 8
+
 #: How often each length occurs in one sequence, longest first.
 Filling = tuple[tuple[int, int], ...]
 
 
-def fillings(counts: dict[int, int], lengths: list[int], room: int) -> list[tuple[int, Filling]]:
+def fillings(counts: dict[int, int], lengths: list[int], room: int, width: int) -> list[tuple[int, Filling]]:
     """Fillings of ``room`` with their waste, least waste first.
 
     ``lengths`` lists the lengths with pieces left, ascending. The first filling
     found takes the longest piece that fits, again and again. Later ones are
-    reported only if they waste less, or as much in fewer steps of depth.
+    reported only if they waste less, or as much in another way. The search ends with
+    ``width`` fillings without waste or after ``FILLING_STEPS`` steps.
     """
     found: list[tuple[int, Filling]] = []
-    steps = FILLING_STEPS
+    steps, whole = FILLING_STEPS, 0
     stack: list[tuple[int, int, Filling]] = [(room, len(lengths), ())]
     while stack and steps:
         steps -= 1
@@ -55,10 +61,11 @@ def fillings(counts: dict[int, int], lengths: list[int], room: int) -> list[tupl
         if at < 0:
             if not found or left < found[0][0]:
                 found.insert(0, (left, chosen))
-                if left == 0:
-                    break
-            elif len(found) < 4 and left == found[0][0]:
+            elif len(found) < max(4, width) and left == found[0][0]:
                 found.insert(1, (left, chosen))
+            whole += left == 0
+            if whole == width:
+                break
             continue
         length = lengths[at]
         most = min(counts[length], left // length)
@@ -72,16 +79,30 @@ def fillings(counts: dict[int, int], lengths: list[int], room: int) -> list[tupl
 
 
 def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[int, Filling]]:
-    """(number of sequences, filling) that use up all ``counts`` pieces by length."""
+    """(number of sequences, filling) that use up all ``counts`` pieces by length.
+
+    The search ends with the fewest sequences that the tokens allow. Otherwise the
+    plan is the best of a narrow and a wide search, each of them bounded by
+    ``REVISIONS`` changes of earlier fillings.
+    """
     total = sum(n * c for n, c in counts.items())
     fewest = -(-total // capacity)
     best: list[tuple[int, Filling]] | None = None
     best_size = 0
-    # Each entry: counts left, sequences so far, waste so far, plan so far.
-    stack: list[tuple[dict[int, int], int, int, tuple | None]] = [({n: c for n, c in counts.items() if c > 0}, 0, 0, None)]
-    revisions = REVISIONS
+    # Each entry: width of its search, sequences so far, waste so far, plan so far. What
+    # is left follows from the plan, so that an entry stays small.
+    stack: list[tuple[int, int, int, tuple | None]] = [(width, 0, 0, None) for width in (WIDE, 1)]
+    revisions = {1: REVISIONS, WIDE: REVISIONS}
     while stack:
-        left, size, waste, plan = stack.pop()
+        width, size, waste, plan = stack.pop()
+        if not revisions[width] or best is not None and (size >= best_size or waste > (best_size - 1) * capacity - total):
+            continue
+        left, done = {n: c for n, c in counts.items() if c > 0}, plan
+        while done:
+            times, whole, done = done
+            for n, c in whole:
+                left[n] -= times * c
+        left = {n: c for n, c in left.items() if c}
         lengths = sorted(left)
         while left:
             if best is not None and size + 1 >= best_size or best is not None and waste > (best_size - 1) * capacity - total:
@@ -89,18 +110,17 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[int, Filli
             largest = lengths[-1]
             left[largest] -= 1
             choices = fillings({n: c for n, c in left.items() if c} if not left[largest] else left,
-                               lengths if left[largest] else lengths[:-1], capacity - largest)
+                               lengths if left[largest] else lengths[:-1], capacity - largest, width)
             left[largest] += 1
             options = []
             for lost, filling in choices or [(capacity - largest, ())]:
-                whole: dict[int, int] = {largest: 1}
+                together: dict[int, int] = {largest: 1}
                 for n, c in filling:
-                    whole[n] = whole.get(n, 0) + c
-                options.append((lost, tuple(whole.items())))
-            if len(options) > 1 and revisions and len(left) <= 64:
+                    together[n] = together.get(n, 0) + c
+                options.append((lost, tuple(together.items())))
+            if width > 1 or len(left) <= NARROW:
                 for lost, whole in options[1:]:
-                    revisions = max(0, revisions - 1)
-                    stack.append((_without(left, whole, 1), size + 1, waste + lost, (1, whole, plan)))
+                    stack.append((width, size + 1, waste + lost, (1, whole, plan)))
             lost, whole = options[0]
             times = min(left[n] // c for n, c in whole)
             left = _without(left, whole, times)
@@ -111,8 +131,9 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[int, Filli
             while plan:
                 best.append(plan[:2])
                 plan = plan[2]
-        if best_size == fewest or not revisions:
+        if best_size == fewest:
             break
+        revisions[width] -= 1
     return (best or [])[::-1]
 
 

@@ -115,6 +115,11 @@ def test_lengths_are_packed_into_as_few_sequences_as_possible():
         assert sum(times for times, _ in plan) == fewest(items, 20), items
 
 
+def test_packing_tries_other_fillings_without_waste():
+    plan = packing.pack_lengths({60: 1, 45: 3, 30: 1, 25: 1, 20: 2, 10: 1}, 100)
+    assert sum(times for times, _ in plan) == 3
+
+
 def test_packed_documents_keep_every_token(make_docs, tokenizers_dir, odd_texts):
     path = f"{tokenizers_dir}/word_bpe_49k.json"
     docs = make_docs([*odd_texts, *["same words here"] * 40])
