@@ -30,53 +30,57 @@ from quillstack.llm.common import read_table, staged
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE = 1_000_000_000
 
-#: Different chunks counted before a task passes them on, and cells (terms x sources) compared at once.
-CHUNKS_HELD = 200_000
+#: Counts of chunks in documents that a task holds before it passes them on, and cells (terms x sources) compared at once.
+COUNTS_HELD = 1_000_000
 CELLS = 2_000_000
 
-_COUNTED = "lang string, source string, chunk binary, occurrences long, documents long, rows array<long>"
+_COUNTED = pa.schema({
+    "lang": pa.string(), "chunk": pa.binary(), "documents": pa.int64(),
+    "sources": pa.list_(pa.string()), "counts": pa.list_(pa.int64()), "rows": pa.list_(pa.int64()),
+})
 
 
 def chunk_counts(docs: DataFrame, enough: int) -> DataFrame:
-    """Per group and chunk: occurrences and documents, from a part of the rows at a time. ``rows`` names
-    the documents, if they are fewer than ``enough``."""
-
-    def table(held: dict[tuple[str, str], tuple[Counter, dict]]) -> pa.RecordBatch:
-        columns = [[], [], [], [], [], []]
-        for (lang, source), (occurrences, rows) in held.items():
-            found = list(rows.values())
-            for column, values in zip(columns, (
-                [lang] * len(rows), [source] * len(rows), rows, [occurrences[c] for c in rows],
-                map(len, found), (r if len(r) < enough else None for r in found),
-            ), strict=True):
-                column.extend(values)
-        types = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["lang", "source", "chunk", "occurrences", "documents", "rows"])
+    """Per language and chunk, from a part of the rows at a time: the number of ``documents`` with it, and its
+    ``counts`` with the ``sources`` they belong to. With fewer than ``enough`` documents, there is a count for each,
+    and ``rows`` names them."""
+
+    def summed(of: list) -> tuple[int, list[str], list[int], list[int] | None]:
+        documents, sources, counts = len(of) // 3, of[1::3], of[2::3]
+        if documents < enough:
+            return documents, sources, counts, of[::3]
+        by_source = dict.fromkeys(sources, 0)
+        for source, n in zip(sources, counts, strict=True):
+            by_source[source] += n
+        return documents, list(by_source), list(by_source.values()), None
+
+    def table(held: dict[str, dict[bytes, list]]) -> pa.RecordBatch:
+        rows = ((lang, chunk, *summed(of)) for lang, chunks in held.items() for chunk, of in chunks.items())
+        return pa.record_batch(list(zip(*rows, strict=True)), schema=_COUNTED)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
         for batch in batches:
             for lang, source, text, row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                occurrences, rows = held.setdefault((lang, source), (Counter(), {}))
-                size -= len(rows)
+                chunks = held.setdefault(lang, {})
                 per_document = Counter(text.encode().split())
-                occurrences.update(per_document)
-                for chunk in per_document:
-                    rows.setdefault(chunk, []).append(row)
-                size += len(rows)
-                if size >= CHUNKS_HELD:
+                for chunk, n in per_document.items():
+                    chunks.setdefault(chunk, []).extend((row, source, n))
+                size += len(per_document)
+                if size >= COUNTS_HELD:
                     yield table(held)
                     held, size = {}, 0
-        if held:
+        if size:
             yield table(held)
 
-    return docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(count, _COUNTED)
+    schema = "lang string, chunk binary, documents long, sources array<string>, counts array<long>, rows array<long>"
+    return docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(count, schema)
 
 
-def terms_of_chunks(counted: DataFrame) -> DataFrame:
+def terms_of_chunks(chunks: DataFrame) -> DataFrame:
     """(chunk, term) for each distinct chunk and each term in it, repeated as often as it stands there."""
     found = F.regexp_extract_all(F.col("chunk").cast("string"), F.lit(TERM), F.lit(0))
-    return counted.select("chunk").distinct().select(
+    return chunks.select("chunk").distinct().select(
         "chunk", F.explode(found).alias("term")
     ).withColumn("term", F.translate("term", ascii_uppercase, ascii_lowercase))
 
@@ -85,31 +89,25 @@ def kept_terms(counted: DataFrame, enough: int) -> DataFrame:
     """(lang, term, counts) of terms in at least ``enough`` documents of their language; ``counts`` holds
     (source, count) of the sources with the term.
 
-    A document may hold several chunks with one term. Their document counts give a largest and a smallest
+    A document may hold several chunks with one term. Their document counts give a smallest and a largest
     number of documents; only where ``enough`` lies between, documents are counted one by one. No chunk of
     such a term has ``enough`` documents, so their rows are all known."""
-    terms = staged(terms_of_chunks(counted), "chunk-terms")
-    per_chunk = counted.repartition("chunk").groupBy("chunk", "lang", "source").agg(
-        F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")
+    chunks = staged(counted.groupBy("lang", "chunk").agg(F.sum("documents").alias("documents")), "chunk-documents")
+    found = staged(chunks.join(terms_of_chunks(chunks), "chunk"), "chunk-terms")
+    bounds = found.groupBy("lang", "term").agg(F.max("documents").alias("least"), F.sum("documents").alias("most"))
+    likely = staged(
+        found.select("lang", "term", "chunk").join(bounds.where(F.col("most") >= enough), ["lang", "term"])
+        .select("lang", "term", "chunk", (F.col("least") < enough).alias("open")), "likely-terms",
     )
-    per_source = per_chunk.join(terms, "chunk").groupBy("lang", "term", "source").agg(
-        F.sum("occurrences").alias("count"), F.max("documents").alias("least"), F.sum("documents").alias("most")
+    rows = F.coalesce("rows", F.array().cast("array<long>"))
+    counts = F.arrays_zip(F.col("sources").alias("source"), F.col("counts").alias("count"), rows.alias("row"))
+    return (
+        counted.drop("documents").join(likely, ["lang", "chunk"]).select("lang", "term", "open", F.inline(counts))
+        .groupBy("lang", "term", "open", "source", F.when(F.col("open"), F.col("row")).alias("row")).agg(F.sum("count").alias("count"))
+        .groupBy("lang", "term", "open", "source").agg(F.sum("count").alias("count"), F.count("row").alias("documents"))
+        .groupBy("lang", "term", "open").agg(F.collect_list(F.struct("source", "count")).alias("counts"), F.sum("documents").alias("documents"))
+        .where(~F.col("open") | (F.col("documents") >= enough)).select("lang", "term", "counts")
     )
-    per_term = staged(
-        per_source.groupBy("lang", "term").agg(
-            F.collect_list(F.struct("source", "count")).alias("counts"), F.sum("least").alias("least"), F.sum("most").alias("most")
-        ).where(F.col("most") >= enough), "terms",
-    )
-    open_terms = per_term.where(F.col("least") < enough).select("lang", "term")
-    open_chunks = staged(open_terms.join(terms.distinct(), "term"), "open-chunks")
-    settled = (
-        counted.where(F.col("rows").isNotNull()).select("lang", "chunk", "rows").join(open_chunks, ["lang", "chunk"])
-        .select("lang", "term", F.explode("rows").alias("row")).distinct()
-        .groupBy("lang", "term").agg(F.count("*").alias("documents"))
-    )
-    return per_term.join(settled, ["lang", "term"], "left").where(
-        F.coalesce("documents", "least") >= enough
-    ).select("lang", "term", "counts")
 
 
 def share(count: Column | str, total: str = "total", terms: str = "terms") -> Column:

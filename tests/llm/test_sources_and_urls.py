@@ -84,9 +84,9 @@ def divergence(docs, enough, top=10):
     return sorted(out)
 
 
-@pytest.mark.parametrize(("held", "cells"), [(200_000, 2_000_000), (5, 4)])
+@pytest.mark.parametrize(("held", "cells"), [(1_000_000, 2_000_000), (5, 4)])
 def test_source_divergence(spark, monkeypatch, held, cells):
-    monkeypatch.setattr(source_audit, "CHUNKS_HELD", held)
+    monkeypatch.setattr(source_audit, "COUNTS_HELD", held)
     monkeypatch.setattr(source_audit, "CELLS", cells)
     texts = [
         None, "", " \t\n", "one two Two, TWO.", "two; three-three 4four", "\xa0five\xa0 six　seven", "Éclair éclair ÉCLAIR",
