@@ -44,11 +44,20 @@ SCORE_REQUESTS_SCHEMA = T.StructType([
     T.StructField("response", T.StringType()),
 ])
 
+ROSTER_ARRIVALS_SCHEMA = T.StructType([
+    T.StructField("arrival_no", T.LongType()),
+    T.StructField("Id", T.StringType()),
+    T.StructField("exported_at", T.TimestampType()),
+])
+
 TABLE_SCHEMAS = {
     "roster": ROSTER_SCHEMA,
     "roster_holdout": ROSTER_SCHEMA,
     "roster_updates": ROSTER_UPDATES_SCHEMA,
+    "roster_arrivals": ROSTER_ARRIVALS_SCHEMA,
+    "holdout_updates": ROSTER_UPDATES_SCHEMA,
     "script_lines": SCRIPT_LINES_SCHEMA,
+    "transcript_lines": SCRIPT_LINES_SCHEMA,
     "score_requests": SCORE_REQUESTS_SCHEMA,
 }
 

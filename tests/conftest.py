@@ -11,7 +11,9 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["roster", "roster_holdout", "roster_updates", "script_lines", "score_requests"]
+TABLES = [
+    "roster", "roster_holdout", "roster_updates", "roster_arrivals", "holdout_updates", "script_lines", "transcript_lines", "score_requests",
+]
 
 
 def data_root() -> str:

@@ -69,7 +69,7 @@ def test_a_replaced_table_is_checked_and_read_anew(spark, sf001, tmp_path):
     from quillstack.sources.files import MissingColumnsError
 
     for table in ("roster", "roster_updates"):
-        shutil.copy(f"{sf001}/{table}.parquet", tmp_path / f"{table}.parquet")
+        shutil.copyfile(f"{sf001}/{table}.parquet", tmp_path / f"{table}.parquet")
     before = updates.roster_updates_upsert(spark, str(tmp_path)).count()
     table = pq.read_table(tmp_path / "roster.parquet")
     untouched = set(table["Id"].to_pylist()) - set(pq.read_table(tmp_path / "roster_updates.parquet")["Id"].to_pylist())
