@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillstack.sources import catalog
+
 
 class FeatureClashError(ValueError):
     """A looked-up feature has the name of a base column."""
@@ -107,13 +109,17 @@ def create_training_set(
     """Apply each lookup to ``base`` in turn and name the label column.
 
     The label must be a base column (it may also be a lookup key); every
-    looked-up feature must have a new name.
+    looked-up feature must have a new name. A table that doesn't declare the lookup key
+    as its own is checked for repeated keys, which would multiply rows.
     """
     if label not in base.columns:
         raise MissingLabelError(f"label {label!r} is not a base column")
     df = base
     names: list[str] = []
     for lk in lookups:
-        df = feature_lookup(df, spark.table(lk.table_name), lk.lookup_key, lk.feature_names)
+        features = spark.table(lk.table_name)
+        if not catalog.has_declared_key(spark, lk.table_name, lk.lookup_key):
+            catalog.check_unique_key(features, lk.lookup_key, allow_null=True)
+        df = feature_lookup(df, features, lk.lookup_key, lk.feature_names)
         names.extend(lk.feature_names)
     return TrainingSet(df=df, label=label, feature_names=names)

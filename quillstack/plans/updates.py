@@ -46,7 +46,7 @@ def roster_updates_upsert(spark: SparkSession, data_dir: str, namespace: str = "
     catalog.upsert_by_key(
         read_updates(spark, data_dir).select(*ROSTER_COLUMNS, ORDER), namespace, "roster_current", ["Id"], "roster corrections merged", ORDER
     )
-    return catalog.read_keyed(spark, namespace, "roster_current")
+    return spark.table(f"{namespace}.roster_current")
 
 
 def roster_update_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def sign_feature_upsert(spark: SparkSession, data_dir: str, namespace: str = "fe
         usable_sign_rows(clean_entities(spark, data_dir)), namespace, SIGN_TABLE, ["Name"], "birth sign per Name",
     )
     catalog.upsert_by_key(updated_signs(spark, data_dir), namespace, SIGN_TABLE, ["Name"], "signs of corrected characters")
-    return catalog.read_keyed(spark, namespace, SIGN_TABLE)
+    return spark.table(f"{namespace}.{SIGN_TABLE}")
 
 
 # ---------------------------------------------------------------- result SQL

@@ -27,8 +27,12 @@ NOTE_PROPERTY = "quillstack.write_note"
 WRITTEN_AT_PROPERTY = "quillstack.written_at"
 KEY_PROPERTY = "quillstack.primary_key"
 ORDER_PROPERTY = "quillstack.version_order"
+STORED_PROPERTY = "quillstack.stored_in"
 VERSION_COLUMN = "_version"
 
+#: Upserts to a table after which its versions are merged into one.
+MOST_VERSIONS = 20
+
 #: Spark refuses tables with more than 100,000 buckets; far fewer already give
 #: each task of a very large table its own.
 MOST_BUCKETS = 20_000
@@ -218,6 +222,12 @@ def declared_key(spark: SparkSession, namespace: str, table: str) -> list[str]:
     return props[KEY_PROPERTY].split(",")
 
 
+def has_declared_key(spark: SparkSession, name: str, keys: Sequence[str]) -> bool:
+    """Whether table ``name`` (as Spark reads it) declares just ``keys`` as its primary key."""
+    props = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == KEY_PROPERTY).collect()
+    return [r["value"].split(",") for r in props] == [list(keys)]
+
+
 def overwrite_keyed_table(df: DataFrame, namespace: str, table: str, note: str) -> str:
     """Replace every row of an existing keyed table, keeping its declared key,
     its layout and its column order.
@@ -225,9 +235,13 @@ def overwrite_keyed_table(df: DataFrame, namespace: str, table: str, note: str)
     The key is checked first: on a violation the earlier rows stay in place.
     """
     spark = df.sparkSession
+    props = table_properties(spark, namespace, table)
     keys = declared_key(spark, namespace, table)
     check_unique_key(df, keys)
     target = spark.table(qualified(namespace, table))
+    if STORED_PROPERTY in props:
+        _store_versions(df.select(*target.columns), namespace, table, props, note)
+        return qualified(namespace, table)
     df.select(*target.columns).write.insertInto(qualified(namespace, table), overwrite=True)
     set_properties(spark, namespace, table, {KEY_PROPERTY: ",".join(keys), **_note_props(note)})
     spark.catalog.refreshTable(f"{namespace}.{table}")
@@ -261,18 +275,46 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return newest.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
+def _store_versions(rows: DataFrame, namespace: str, table: str, props: dict[str, str], note: str) -> None:
+    """Store ``rows`` as the first version of ``namespace.table``, then point the table's view at them.
+
+    Two stored tables take turns, so the rows may come from the table itself, and readers
+    see the earlier rows until the new ones are complete."""
+    spark = rows.sparkSession
+    keys, order = props[KEY_PROPERTY].split(","), props[ORDER_PROPERTY]
+    stored = f"{table}_versions_b" if props.get(STORED_PROPERTY) == f"{table}_versions_a" else f"{table}_versions_a"
+    name = publish(rows.withColumn(VERSION_COLUMN, F.lit(0)), namespace, stored, note, partition_by=[VERSION_COLUMN])
+    rest = [f"`{c}`" for c in rows.columns if c not in keys]
+    key = ", ".join(f"`{k}`" for k in keys)
+    newest = ", ".join([f"`{order}` IS NOT NULL AS _has_order", f"`{order}` AS _order", *rest])
+    columns = ", ".join(f"`{c}`" if c in keys else f"_newest.`{c}` AS `{c}`" for c in rows.columns)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified(namespace, table)} AS SELECT {columns} FROM "
+        f"(SELECT {key}, max(struct({newest})) AS _newest FROM {name} GROUP BY {key})"
+    )
+    _describe_view(spark, namespace, table, {**props, STORED_PROPERTY: stored}, note)
+
+
+def _describe_view(spark: SparkSession, namespace: str, table: str, props: dict[str, str], note: str) -> None:
+    ours = {k: v for k, v in props.items() if k in (KEY_PROPERTY, ORDER_PROPERTY, STORED_PROPERTY)} | _note_props(note)
+    body = ", ".join(f"'{_escape(k)}' = '{_escape(v)}'" for k, v in ours.items())
+    spark.sql(f"ALTER VIEW {qualified(namespace, table)} SET TBLPROPERTIES ({body})")
+
+
 def create_versioned_table(rows: DataFrame, namespace: str, table: str, keys: Sequence[str], note: str, order: str | None = None) -> str:
-    """Create (or replace) a table that ``upsert_by_key`` can add versions to.
+    """Create (or replace) a table that ``upsert_by_key`` can change without rewriting its rows.
 
-    With ``order``, a key's newest row is that with the greatest ``order``;
+    ``namespace.table`` is a view with one row for each key, the newest; its versions are stored in a
+    table beside it. With ``order``, a key's newest row is that with the greatest ``order``;
     without it, the one written last, and keys must be unique in each write.
     """
     if order is None:
         check_unique_key(rows, keys, allow_null=True)
-    return publish(
-        rows.withColumn(VERSION_COLUMN, F.lit(0)), namespace, table, note, partition_by=[VERSION_COLUMN],
-        properties={KEY_PROPERTY: ",".join(keys), ORDER_PROPERTY: order or VERSION_COLUMN},
-    )
+    spark = rows.sparkSession
+    ensure_namespace(spark, namespace)
+    props = table_properties(spark, namespace, table) if table_exists(spark, namespace, table) else {}
+    _store_versions(rows, namespace, table, {**props, KEY_PROPERTY: ",".join(keys), ORDER_PROPERTY: order or VERSION_COLUMN}, note)
+    return qualified(namespace, table)
 
 
 def upsert_by_key(
@@ -288,8 +330,9 @@ def upsert_by_key(
     and deleting nothing.
 
     The updates are written once, as a further version beside the stored rows,
-    whose files stay as they are; ``read_keyed`` picks the newest row of each
-    key. Applying the same updates again changes nothing. If the table does not
+    whose files stay as they are; readers of the table get the newest row of each
+    key. Applying the same updates again changes nothing. After ``MOST_VERSIONS``
+    upserts the versions are merged, so reads don't slow down. If the table does not
     exist it is first created from ``seed``.
     """
     spark = updates.sparkSession
@@ -301,17 +344,13 @@ def upsert_by_key(
     if order is None:
         check_unique_key(updates, keys, allow_null=True)
     props = table_properties(spark, namespace, table)
-    last = spark.table(name).agg(F.max(VERSION_COLUMN)).first()[0]
-    columns = [c for c in spark.table(name).columns if c != VERSION_COLUMN]
-    version = updates.select(*columns, F.lit((last or 0) + 1).alias(VERSION_COLUMN))
-    version.write.insertInto(name)
-    spark.catalog.refreshTable(f"{namespace}.{table}")
-    set_properties(spark, namespace, table, {**props, **_note_props(note)})
+    columns = spark.table(name).columns
+    last = spark.table(qualified(namespace, props[STORED_PROPERTY])).agg(F.max(VERSION_COLUMN)).first()[0] or 0
+    if last >= MOST_VERSIONS:
+        _store_versions(spark.table(name), namespace, table, props, note)
+        props, last = table_properties(spark, namespace, table), 0
+    stored = props[STORED_PROPERTY]
+    updates.select(*columns, F.lit(last + 1).alias(VERSION_COLUMN)).write.insertInto(qualified(namespace, stored))
+    spark.catalog.refreshTable(f"{namespace}.{stored}")
+    _describe_view(spark, namespace, table, props, note)
     return name
-
-
-def read_keyed(spark: SparkSession, namespace: str, table: str) -> DataFrame:
-    """The newest row of each key of a versioned table."""
-    props = table_properties(spark, namespace, table)
-    rows = newest_per_key(spark.table(qualified(namespace, table)), props[KEY_PROPERTY].split(","), props[ORDER_PROPERTY])
-    return rows.drop(VERSION_COLUMN)

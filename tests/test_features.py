@@ -88,9 +88,9 @@ def test_upsert_is_idempotent_and_keeps_newest(spark):
     ups = spark.createDataFrame([("1", "late", t0), ("1", "new", t2), ("1", "mid", t1), ("3", "added", t1)],
                                 "Id string, v string, at timestamp")
     catalog.upsert_by_key(ups, "t_up", "rows", ["Id"], "merge", order="at", seed=seed)
-    first = rows_of(catalog.read_keyed(spark, "t_up", "rows"))
+    first = rows_of(spark.table("t_up.rows"))
     catalog.upsert_by_key(ups, "t_up", "rows", ["Id"], "merge again", order="at")
-    assert rows_of(catalog.read_keyed(spark, "t_up", "rows")) == first
+    assert rows_of(spark.table("t_up.rows")) == first
     assert [r[:2] for r in first] == [("1", "new"), ("2", "keep"), ("3", "added")]
 
 
@@ -99,13 +99,47 @@ def test_upsert_leaves_stored_files_alone(spark):
     catalog.create_versioned_table(seed, "t_files", "rows", ["Id"], "seed")
 
     def files():
-        found = spark.table("t_files.rows").select("_metadata.file_path", "_metadata.file_modification_time")
+        stored = catalog.table_properties(spark, "t_files", "rows")[catalog.STORED_PROPERTY]
+        found = spark.table(f"t_files.{stored}").select("_metadata.file_path", "_metadata.file_modification_time")
         return set(map(tuple, found.distinct().collect()))
 
     before = files()
     catalog.upsert_by_key(spark.createDataFrame([("1", "new"), ("3", "added")], "Id string, v string"), "t_files", "rows", ["Id"], "merge")
     assert before < files()
-    assert rows_of(catalog.read_keyed(spark, "t_files", "rows")) == [("1", "new"), ("2", "keep"), ("3", "added")]
+    assert rows_of(spark.table("t_files.rows")) == [("1", "new"), ("2", "keep"), ("3", "added")]
+
+
+def test_an_upserted_table_keeps_its_key(spark, sf001):
+    from quillstack.plans import roster, updates
+
+    signs = updates.sign_feature_upsert(spark, sf001, "t_keyed")
+    assert signs.count() == signs.select("Name").distinct().count()
+    base = roster.clean_entities(spark, sf001).distinct()
+    lookups = [feat.FeatureLookup("t_keyed.sign_features", ["Astro"], ["Name"])]
+    assert feat.create_training_set(spark, base, lookups, label="House").load_df().count() == base.count()
+    good = spark.createDataFrame([("z", "leo")], "Name string, Astro string")
+    catalog.overwrite_keyed_table(good, "t_keyed", "sign_features", "replaced")
+    assert rows_of(spark.table("t_keyed.sign_features")) == [("z", "leo")]
+    catalog.upsert_by_key(spark.createDataFrame([("z", None), ("y", "leo")], "Name string, Astro string"), "t_keyed", "sign_features", ["Name"], "again")
+    assert rows_of(spark.table("t_keyed.sign_features")) == [("y", "leo"), ("z", None)]
+
+
+def test_versions_are_merged_after_many_upserts(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "MOST_VERSIONS", 3)
+    catalog.create_versioned_table(spark.createDataFrame([("a", 0), ("b", 0)], "k string, v int"), "t_many", "rows", ["k"], "seed")
+    for n in range(1, 10):
+        catalog.upsert_by_key(spark.createDataFrame([("a", n)], "k string, v int"), "t_many", "rows", ["k"], f"upsert {n}")
+        assert rows_of(spark.table("t_many.rows")) == [("a", n), ("b", 0)]
+    props = catalog.table_properties(spark, "t_many", "rows")
+    assert spark.table(f"t_many.{props[catalog.STORED_PROPERTY]}").select("_version").distinct().count() <= 4
+    assert props[catalog.NOTE_PROPERTY] == "upsert 9" and catalog.declared_key(spark, "t_many", "rows") == ["k"]
+
+
+def test_a_lookup_table_with_repeated_keys_is_refused(spark):
+    catalog.publish(spark.createDataFrame([("a", "leo"), ("a", "virgo")], "Name string, Astro string"), "t_twice", "signs", "no key declared")
+    base = spark.createDataFrame([("a", "x")], "Name string, House string")
+    with pytest.raises(catalog.KeyViolationError):
+        feat.create_training_set(spark, base, [feat.FeatureLookup("t_twice.signs", ["Astro"], ["Name"])], label="House")
 
 
 def test_bucket_count_stays_under_sparks_limit(spark):
