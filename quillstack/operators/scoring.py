@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Event, Thread
+from uuid import uuid4
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import AccumulatorParam, SparkContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -36,7 +39,14 @@ class ScorerFailedError(RuntimeError):
     """A scorer raised an error; the message is its own."""
 
 
-_ERROR = "_scorer_error"
+class _FirstMessage(AccumulatorParam):
+    """Carries one error message from the tasks to the application."""
+
+    def zero(self, value: str) -> str:
+        return ""
+
+    def addInPlace(self, value1: str, value2: str) -> str:
+        return value1 or value2
 
 
 def batch_score(
@@ -71,16 +81,39 @@ def batch_score(
     return df.select(*keep, *[c for c in features if c not in keep]).mapInPandas(score_batches, schema)
 
 
+@contextmanager
+def _cancelled_once(sc: SparkContext, failed: Callable[[], bool]) -> Iterator[None]:
+    """Cancel the Spark jobs started inside as soon as ``failed`` says so."""
+    tag, done = f"scoring-{uuid4().hex}", Event()
+
+    def watch() -> None:
+        while not done.wait(0.1):
+            if failed():
+                sc.cancelJobsWithTag(tag)
+                return
+
+    sc.addJobTag(tag)
+    watcher = Thread(target=watch, daemon=True)
+    watcher.start()
+    try:
+        yield
+    finally:
+        done.set()
+        watcher.join()
+        sc.removeJobTag(tag)
+
+
 def score_all_or_fail(df: DataFrame, scorer: Scorer, features: Sequence[str], keep: Sequence[str], output: str = "prediction") -> DataFrame:
     """``batch_score`` whose first scorer error fails the job, without calling the
     scorer for that batch again.
 
-    Spark would run a failed task anew. So an error comes back as a row, the
-    answers are written to shared storage, and they are read back only if none
-    of them is an error."""
+    Spark would run a failed task anew. So a task whose scorer fails ends early and passes
+    the message on; tasks that still run or wait are then cancelled. The answers are
+    written to shared storage and read back only if no scorer failed."""
     spark = df.sparkSession
     features, keep = list(features), list(keep)
-    schema = T.StructType([*(df.schema[c] for c in keep), T.StructField(output, T.StringType()), T.StructField(_ERROR, T.StringType())])
+    schema = T.StructType([*(df.schema[c] for c in keep), T.StructField(output, T.StringType())])
+    message = spark.sparkContext.accumulator("", _FirstMessage())
 
     def attempt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -89,17 +122,21 @@ def score_all_or_fail(df: DataFrame, scorer: Scorer, features: Sequence[str], ke
                 if len(answers) != len(pdf):
                     raise ScorerOutputError(f"scorer returned {len(answers)} answers for {len(pdf)} rows")
             except Exception as error:
-                yield pd.DataFrame({c: [None] for c in [*keep, output]} | {_ERROR: [f"{type(error).__name__}: {error}"]})
+                message.add(f"{type(error).__name__}: {error}")
                 return
-            yield pdf[keep].assign(**{output: answers, _ERROR: None})
+            yield pdf[keep].assign(**{output: answers})
 
     path = catalog.new_folder(spark, "scores")
-    df.select(*keep, *[c for c in features if c not in keep]).mapInPandas(attempt, schema).write.parquet(path)
-    scored = spark.read.schema(schema).parquet(path)
-    failed = scored.where(scored[_ERROR].isNotNull()).first()
-    if failed:
-        raise ScorerFailedError(failed[_ERROR])
-    return scored.drop(_ERROR)
+    try:
+        with _cancelled_once(spark.sparkContext, lambda: bool(message.value)):
+            df.select(*keep, *[c for c in features if c not in keep]).mapInPandas(attempt, schema).write.parquet(path)
+    except Exception as error:
+        if message.value:
+            raise ScorerFailedError(message.value) from error
+        raise
+    if message.value:
+        raise ScorerFailedError(message.value)
+    return spark.read.schema(schema).parquet(path)
 
 
 def filled_field_scorer(labels: Sequence[str]) -> Scorer:

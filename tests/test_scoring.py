@@ -115,3 +115,20 @@ except scoring.ScorerFailedError as error:
     done = subprocess.run([sys.executable, "-c", program, str(tmp_path)], check=True, capture_output=True, text=True)
     assert "model unavailable" in done.stdout
     assert (tmp_path / "calls").read_text() == "called\n"
+
+
+def test_scoring_stops_soon_after_an_error(spark, tmp_path):
+    import time
+    from uuid import uuid4
+
+    from quillstack.operators import scoring as ops
+
+    def failing(features):
+        (tmp_path / uuid4().hex).touch()
+        time.sleep(0.3)
+        raise ValueError("no model")
+
+    rows = spark.range(1000).selectExpr("CAST(id AS STRING) AS Name", "'x' AS Wand").repartition(200)
+    with pytest.raises(ops.ScorerFailedError, match="ValueError: no model"):
+        ops.score_all_or_fail(rows, failing, ["Wand"], ["Name"])
+    assert 1 <= len(list(tmp_path.iterdir())) <= 60
