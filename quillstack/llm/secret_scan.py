@@ -5,8 +5,9 @@ strings. Other long tokens are judged by two first-order Markov models over
 characters, one of random strings and one of ordinary identifiers: a token is
 reported when the log-likelihood ratio of the two exceeds a margin. The models
 are character-pair counts over labelled samples, beside fixed shares for every
-alphabet that secrets use and for the usual styles of identifiers: what a corpus
-happens to hold, such as hex keys and prose alone, doesn't decide what is found.
+alphabet that secrets use and for the usual styles of identifiers, rulers, numbers and
+UUIDs: what a corpus happens to hold, such as hex keys and prose alone, doesn't decide
+what is found.
 
 Everything is Spark SQL on single rows: no shuffle, no Python, and work that
 stays close to linear in the length of a text. Null and empty texts hold no
@@ -156,8 +157,25 @@ def _identifiers() -> Iterator[str]:
         yield from ("_".join(numbered).upper(), "".join(words), "".join(capitals), words[0] + "".join(capitals[1:]))
 
 
+#: Ordinary tokens that repeat or lack words: characters that follow each other in them, and how often each such
+#: pair counts beside the identifiers' pairs. Rulers and separators; sequences of bases; numbers; ids in hex digits, in
+#: which dashes are what random strings lack.
+PLAIN_SETS = (("+/_=-", 400.0), ("acgt", 300.0), ("ACGT", 300.0), ("0123456789", 40.0), ("0123456789abcdef", 1.5), ("0123456789ABCDEF", 1.5))
+_REPEATED, _DASHED = 60.0, 300.0
+
+
+def _plain_pairs() -> Iterator[tuple[str, str, float]]:
+    yield from ((c, c, _REPEATED) for c in ALPHABET)
+    for characters, weight in PLAIN_SETS:
+        yield from ((a, b, weight) for a in characters for b in characters)
+    for digit in "0123456789abcdefABCDEF":
+        yield from ((digit, "-", _DASHED), ("-", digit, _DASHED))
+
+
 def _identifier_pairs() -> list[float]:
     pairs = [0.0] * _STATES**2
+    for last, c, weight in _plain_pairs():
+        pairs[(ALPHABET.index(last) + 1) * _STATES + ALPHABET.index(c) + 1] += weight
     for name in _identifiers():
         last = 0
         for c in name:
