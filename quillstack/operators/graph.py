@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Nodes whose neighbours are found by a broadcast: no more than this many.
+HUBS = 2000
+
 
 def star_edges(groups: DataFrame, items: str) -> DataFrame:
     """Edges linking every item of a group (an array column) to the group's
@@ -25,22 +28,32 @@ def star_edges(groups: DataFrame, items: str) -> DataFrame:
     )
 
 
-def _link_larger(edges: DataFrame) -> DataFrame:
+def _with_least(edges: DataFrame, least: DataFrame, rows: int) -> DataFrame:
+    """Each edge with the ``least`` node next to its ``src``. ``least`` also has the
+    number of rows by ``src``. Fewer than ``HUBS`` nodes can have more than a share of
+    1 / ``HUBS`` of all ``rows``: those are broadcast, so no task gets all edges of one."""
+    hub = F.col("degree") > rows / HUBS
+    near = edges.join(F.broadcast(least.where(hub).drop("degree")), "src", "left")
+    others = near.where(F.col("least").isNull()).drop("least").join(least.where(~hub).drop("degree"), "src")
+    return near.where(F.col("least").isNotNull()).unionByName(others)
+
+
+def _link_larger(edges: DataFrame, rows: int) -> DataFrame:
     """Link each node's larger neighbours to the smallest node next to it."""
     both = edges.unionByName(edges.select(F.col("src").alias("dst"), F.col("dst").alias("src")))
-    least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"))
+    least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"), F.count("*").alias("degree"))
     return (
-        both.where(F.col("dst") > F.col("src")).join(least, "src")
+        _with_least(both.where(F.col("dst") > F.col("src")), least, 2 * rows)
         .select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
     )
 
 
-def _link_smaller(edges: DataFrame) -> DataFrame:
+def _link_smaller(edges: DataFrame, rows: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them.
     Expects ``src`` greater than ``dst``, and returns the same."""
-    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
-    moved = edges.join(least, "src").where(F.col("dst") != F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
-    return moved.unionByName(least.withColumnRenamed("least", "dst")).distinct()
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"), F.count("*").alias("degree"))
+    moved = _with_least(edges, least, rows).where(F.col("dst") != F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return moved.unionByName(least.select("src", F.col("least").alias("dst"))).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -59,7 +72,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if now == state:
             break
         state = now
-        links = _link_smaller(_link_larger(links)).checkpoint()
+        links = _link_smaller(_link_larger(links, now[0]).checkpoint(), now[0]).checkpoint()
     roots = links.select(F.col("src").alias("node"), F.col("dst").alias("root"))
     return nodes.select("node").distinct().join(roots, "node", "left").select(
         "node", F.coalesce("root", "node").alias("component")

@@ -3,6 +3,8 @@ graph, and the affiliation job's component sizes."""
 
 from __future__ import annotations
 
+import pytest
+
 from quillstack.operators import graph
 
 
@@ -41,3 +43,13 @@ def test_components_of_no_edges(spark):
     none = spark.createDataFrame([], "src long, dst long")
     got = graph.connected_components(spark.range(3).selectExpr("id AS node"), none).collect()
     assert sorted(map(tuple, got)) == [(0, 0), (1, 1), (2, 2)]
+
+
+@pytest.mark.parametrize("hubs", [1, 4, 2000])
+def test_nodes_with_many_edges(spark, monkeypatch, hubs):
+    monkeypatch.setattr(graph, "HUBS", hubs)
+    groups = [[f"{centre}", f"leaf {centre} {i}"] for centre in "amz" for i in range(60)] + [["leaf a 1", "leaf z 1"], ["b", "c"]]
+    df = spark.createDataFrame([(g,) for g in groups], "items array<string>")
+    nodes = df.selectExpr("explode(items) AS node")
+    got = {r["node"]: r["component"] for r in graph.connected_components(nodes, graph.star_edges(df, "items")).collect()}
+    assert got == brute_force(groups)
