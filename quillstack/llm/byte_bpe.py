@@ -78,7 +78,7 @@ class ByteBpe:
         self.token = [tokens[i] for i in self.hash.owner]
         self.id = [ranks[t] for t in self.token]
         self.bytes_of = {i: t for t, i in ranks.items()}
-        self.texts = PieceEncoder(lambda pieces: [[i for w in WORD.findall(p) for i in self.word(w.encode())] for p in pieces])
+        self.texts = PieceEncoder(lambda piece: [i for w in WORD.findall(piece) for i in self.word(w.encode())])
 
     def word(self, word: bytes) -> list[int]:
         slot = self.hash.slot(word)

@@ -34,7 +34,8 @@ BLOCK_IDS = 1024
 
 FILE_SCHEMA = "doc_id long, n_ids long, words binary, block_start binary, escaped binary"
 
-SHARD_DOCUMENTS, MOST_SHARDS = 8192, 2000
+#: Documents in a shard, which one task sorts and writes.
+SHARD_DOCUMENTS = 32_768
 
 
 @dataclass
@@ -131,7 +132,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     """Encode (doc_id, text) rows, close each document with ``end_id``, and write the
     files. A null text is an empty one. Null ids come first."""
     definition = docs.sparkSession.sparkContext.broadcast(read_file(tokenizer_file))
-    shards = min(MOST_SHARDS, -(-docs.count() // SHARD_DOCUMENTS))
+    shards = max(1, -(-docs.count() // SHARD_DOCUMENTS))
     bounds = docs.approxQuantile("doc_id", [k / shards for k in range(1, shards)], 0.1 / shards) if shards > 1 else []
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +153,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     coded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         encode, f"shard int, {FILE_SCHEMA}"
     )
-    coded.repartition("shard").sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
+    coded.repartitionById(shards, "shard").sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -177,7 +178,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     ids = ["ids"] * with_ids
     rows = files.mapInArrow(decode, "shard int, doc_id long, n_ids long, ids_crc32 long" + ", ids array<int>" * with_ids)
     totals = files.groupBy("shard").agg(F.sum("n_ids").alias("total"))
-    # One row for each shard, of which there is a fixed largest number.
+    # One row for each shard.
     earlier = totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("earlier"))
     inside = F.sum("n_ids").over(Window.partitionBy("shard").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_ids")
     return rows.withColumn("inside", inside).join(F.broadcast(earlier), "shard").select(

@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, repeat
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,24 +25,36 @@ _CUT = re.compile(r"(?<=\S)(?= )")
 #: Between a letter and ASCII punctuation, and around a line break within text.
 _WORD_END = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\[-`{-~])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
+#: The last letter of Unicode's Latin blocks. None of these letters combines with the one before it.
+LAST_LATIN = "\u024f"
+
 #: Characters of text that are encoded together.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 
 def _words(key: str) -> Sequence[str]:
     """The words of the piece that ``key`` stands for, see ``PieceEncoder``."""
-    if key.isalpha():
-        return (" " + key,)
     if key[-1] in ".,!|" and key[:-1].isalpha():
         return " " + key[:-1], key[-1]
     return _WORD_END.split(key[:-1] if key[-1] == " " else " " + key)
 
 
+class _Computed(dict):
+    """A dictionary that computes the values of new keys."""
+
+    def __init__(self, compute: Callable):
+        self.compute = compute
+
+    def __missing__(self, key):
+        value = self[key] = self.compute(key)
+        return value
+
+
 class PieceEncoder:
-    """Encodes texts through ``encode``, which gets distinct words as strings."""
+    """Encodes texts through ``encode``, which gets each new word as a string."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], remembered: int = 450_000):
-        self.encode_words = encode
+    def __init__(self, encode: Callable[[str], Sequence[int]], remembered: int = 1_200_000):
+        self.encode_word = encode
         self.remembered = remembered
         self._forget()
 
@@ -49,24 +62,24 @@ class PieceEncoder:
         # A key is the piece after its leading space, or any other piece plus a
         # space at its end: the first kind never holds a space.
         self.place: dict[str, int] = {}
-        self.words: dict[str, Sequence[int]] = {}
+        self.words: dict[str, Sequence[int]] = _Computed(self.encode_word)
         self.start = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
 
     def _add(self, keys: list[str]) -> None:
         known = len(self.start) - 1
-        fresh = []
+        found = []
+        place, words = self.place, self.words
         for key in keys:
-            if not key or key[-1] != " " and key[-1].isspace():
-                self.place[key] = _JOINED  # the next space belongs to the same white space
+            if key.isalpha():
+                ids = self.encode_word(" " + key)
+            elif not key or key[-1] != " " and key[-1].isspace():
+                place[key] = _JOINED  # the next space belongs to the same white space
+                continue
             else:
-                self.place[key] = known + len(fresh)
-                fresh.append(_words(key))
-        words = self.words
-        new = list({w: None for own in fresh for w in own if w not in words})
-        if new:
-            words.update(zip(new, self.encode_words(new), strict=True))
-        found = [words[own[0]] if len(own) == 1 else [i for w in own for i in words[w]] for own in fresh]
+                ids = [i for word in _words(key) for i in words[word]]
+            place[key] = known + len(found)
+            found.append(ids)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
         self.ids = np.concatenate((self.ids, flat))
@@ -85,7 +98,7 @@ class PieceEncoder:
 
     def __call__(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text; null is an empty text."""
-        if len(self.place) + len(self.words) > 2 * self.remembered:
+        if len(self.place) + len(self.words) > self.remembered:
             self._forget()
         keys: list[str] = []
         stops = []
@@ -116,22 +129,21 @@ def library_encoder(definition: bytes) -> PieceEncoder:
 
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
-    # No split pattern cuts a run of ASCII letters, so such a word goes to the merge
-    # model directly, in the form that the tokenizer's own first steps give it.
+    # No split pattern cuts a run of Latin letters, so such a word goes to the merge
+    # model directly, in the form that the tokenizer's own first steps give each letter.
     normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-    after_space = tokenizer.pre_tokenizer.pre_tokenize_str(normal(" a"))[0][0].removesuffix("a")
-    folded = str.lower if normal("A") == "a" else str
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    after_space = split(normal(" a"))[0][0].removesuffix("a")
+    form = _Computed(lambda letter: split(normal(chr(letter)))[0][0])
+    plain = all(form[ord(letter)] == letter for letter in ascii_letters)
     merge = tokenizer.model.tokenize
 
-    def encode(words: list[str]) -> list[list[int]]:
-        found = []
-        for word in words:
-            letters = word.removeprefix(" ")
-            if letters.isascii() and letters.isalpha():
-                found.append([t.id for t in merge(folded(letters if letters is word else after_space + letters))])
-            else:
-                found.append(tokenizer.encode(word, add_special_tokens=False).ids)
-        return found
+    def encode(word: str) -> list[int]:
+        letters = word.removeprefix(" ")
+        if not letters.isalpha() or max(letters) > LAST_LATIN:
+            return tokenizer.encode(word, add_special_tokens=False).ids
+        formed = letters if plain and letters.isascii() else letters.translate(form)
+        return [t.id for t in merge(formed if letters is word else after_space + formed)]
 
     return PieceEncoder(encode)
 

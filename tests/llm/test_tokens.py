@@ -41,7 +41,7 @@ def test_remembered_pieces_give_the_librarys_ids(tokenizers_dir, odd_texts, name
 
 
 def test_forgetting_pieces_changes_nothing():
-    encoder = tokens.PieceEncoder(lambda words: [[len(w)] for w in words], remembered=2)
+    encoder = tokens.PieceEncoder(lambda word: [len(word)], remembered=2)
     first = [x.tolist() for x in encoder(["a bb ccc dddd", "a"])]
     assert [x.tolist() for x in encoder(["a bb ccc dddd", "a"])] == first == [[1, 3, 4, 5], [1]]
 
