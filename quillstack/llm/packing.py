@@ -184,11 +184,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, order: tuple[str, .
     """``pieces`` plus ``sequence_id`` and ``offset``.
 
     Expects ``length`` from 1 to ``capacity``. ``order`` names columns that tell
-    pieces apart; rows equal in them and in ``length`` may swap places. The
+    pieces apart; rows equal in them and in ``length`` may swap places. A piece that
+    fills a sequence needs no partner: it gets a negative number of its own. The
     driver holds ``GROUPS`` counts for each length and the search's result, whose
     sizes depend on ``capacity`` alone.
     """
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(GROUPS)).cast("int"))
+    grouped = pieces.where(F.col("length") < capacity).withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(GROUPS)).cast("int"))
     before = np.zeros((capacity + 1, GROUPS), np.int64)
     for row in grouped.groupBy("length", "_group").count().collect():
         before[row["length"], row["_group"]] = row["count"]
@@ -203,10 +204,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, order: tuple[str, .
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
     nth = F.row_number().over(Window.partitionBy("length", "_group").orderBy(*order))
-    return (
-        grouped.withColumn("_nth", nth).withColumn("_place", place("length", "_group", "_nth"))
-        .select(*pieces.columns, "_place.sequence_id", "_place.offset")
-    )
+    columns = [*pieces.columns, "_place.sequence_id", "_place.offset"]
+    placed = grouped.withColumn("_nth", nth).withColumn("_place", place("length", "_group", "_nth")).select(columns)
+    alone = pieces.where(F.col("length") == capacity).withColumn("sequence_id", -1 - F.monotonically_increasing_id())
+    return placed.unionByName(alone.withColumn("offset", F.lit(0).cast("long")))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
