@@ -66,11 +66,24 @@ ACCESS = Kind("access", "AKIA[A-Z0-9]{14,}", 0, lambda value: F.lit(True))
 HEX = Kind("hex", "[0-9a-f]{16,}", 0, lambda value: F.lit(True))
 BASE = (ASSIGN, ACCESS, HEX)
 LONG_TOKEN = "[A-Za-z0-9+/_=-]{20,}"
+#: A run of characters as in secrets, or a value after a sign as in assignments. No span or sample stands in a text without one.
+LONG_RUN = "[A-Za-z0-9+/_=-]{16}"
+VALUE = r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}"""
 #: Words joined as in identifiers. It never goes back over what it has matched: going
 #: back needs a stack as deep as the token is long.
 PLAIN_WORDS = r"\b(?:[-_/]?+[A-Za-z][a-z]++)++\b"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def may_hold_secrets(text: Column) -> Column:
+    """Whether ``text`` is worth a closer look. Most texts aren't, and the first patterns are cheap."""
+    return text.rlike(VALUE) | (text.rlike(r"\S{16}") & text.rlike(LONG_RUN))
+
+
 def _sums_before(values: Column, start: Column) -> Column:
     return F.aggregate(
         values,
@@ -86,13 +99,19 @@ def running_starts(lengths: Column) -> Column:
     Appending to an array copies it, so the sums are built in blocks: the cost
     doesn't grow with the square of the number of matches in a text.
     """
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / _BLOCK).cast("int")),
-        lambda i: F.slice(lengths, i * _BLOCK + 1, _BLOCK),
-    )
-    totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0).cast("long"), lambda a, v: a + v))
-    sums = F.flatten(F.zip_with(blocks, _sums_before(totals, F.lit(0)), _sums_before))
-    return F.when(F.size(lengths) > 0, sums).otherwise(F.array().cast("array<bigint>"))
+
+    def summed(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0).cast("long"), lambda a, v: a + v))
+        return F.flatten(F.zip_with(blocks, _sums_before(totals, F.lit(0)), _sums_before))
+
+    def starts(lengths: Column) -> Column:
+        blocks = F.transform(
+            F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / _BLOCK).cast("int")),
+            lambda i: F.slice(lengths, i * _BLOCK + 1, _BLOCK),
+        )
+        return F.when(F.size(lengths) > 0, once(blocks, summed)).otherwise(F.array().cast("array<bigint>"))
+
+    return once(lengths, starts)
 
 
 def _pieces(text: Column, kind: Kind) -> Column:
@@ -111,23 +130,30 @@ def _pieces(text: Column, kind: Kind) -> Column:
 
 def spans(text: Column, kind: Kind) -> Column:
     """Array of (start, rank of the kind, kind, end) for the accepted matches, in order."""
-    pieces = _pieces(text, kind)
-    starts = running_starts(F.transform(pieces, lambda p: F.length(p["gap"]) + F.length(p["found"])))
-    placed = F.zip_with(pieces, starts, lambda p, s: F.when(p["accepted"], F.struct(
-        (s + F.length(p["gap"])).alias("start"), F.lit([k.name for k in BASE].index(kind.name) if kind in BASE else len(BASE)).alias("rank"),
-        F.lit(kind.name).alias("kind"), (s + F.length(p["gap"]) + F.length(p["found"])).alias("end"),
-    )))
+
+    def placed(pieces: Column) -> Column:
+        starts = running_starts(F.transform(pieces, lambda p: F.length(p["gap"]) + F.length(p["found"])))
+        return F.zip_with(pieces, starts, lambda p, s: F.when(p["accepted"], F.struct(
+            (s + F.length(p["gap"])).alias("start"), F.lit([k.name for k in BASE].index(kind.name) if kind in BASE else len(BASE)).alias("rank"),
+            F.lit(kind.name).alias("kind"), (s + F.length(p["gap"]) + F.length(p["found"])).alias("end"),
+        )))
+
     none = F.array().cast("array<struct<start:bigint,rank:int,kind:string,end:bigint>>")
-    return F.when(text.rlike(kind.pattern), F.filter(placed, lambda s: s.isNotNull())).otherwise(none)
+    return once(text, lambda t: F.when(
+        t.rlike(kind.pattern), F.filter(once(_pieces(t, kind), placed), lambda s: s.isNotNull())
+    ).otherwise(none))
 
 
 def replaced(text: Column, kind: Kind, new: Callable[[Column], Column]) -> Column:
     """``text`` with ``new(secret part)`` in place of each accepted secret part."""
-    joined = F.array_join(F.transform(_pieces(text, kind), lambda p: F.concat(
-        p["gap"],
-        F.when(p["accepted"], F.concat(p["found"].substr(F.lit(1), F.length(p["found"]) - F.length(p["secret"])), new(p["secret"]))).otherwise(p["found"]),
-    )), "")
-    return F.when(text.rlike(kind.pattern), joined).otherwise(text)
+
+    def joined(text: Column) -> Column:
+        return F.array_join(F.transform(_pieces(text, kind), lambda p: F.concat(
+            p["gap"],
+            F.when(p["accepted"], F.concat(p["found"].substr(F.lit(1), F.length(p["found"]) - F.length(p["secret"])), new(p["secret"]))).otherwise(p["found"]),
+        )), "")
+
+    return once(text, lambda t: F.when(t.rlike(kind.pattern), joined(t)).otherwise(t))
 
 
 def _letters(token: Column) -> Column:
@@ -205,7 +231,7 @@ def pair_log_ratios(samples: DataFrame) -> list[float]:
     counts = (
         samples.where(F.length("value") > 0)
         .select("is_random", _letters(F.col("value")).alias("codes"))
-        .select("is_random", F.explode(pairs).alias("pair"))
+        .select("is_random", F.explode_outer(pairs).alias("pair"))
         .groupBy("is_random", "pair").count().collect()
     )
     seen = {True: [0.0] * _STATES**2, False: [0.0] * _STATES**2}
@@ -245,7 +271,7 @@ def random_token(log_ratios: list[float], margin: float = 12.0) -> Kind:
 def corpus_samples(docs: DataFrame) -> DataFrame:
     """Labelled samples from texts: what the fixed patterns find is random, long
     tokens made of letters alone are ordinary."""
-    text = F.coalesce(F.col("text"), F.lit(""))
+    text = F.col("text")
     assigned = F.filter(F.regexp_extract_all(text, F.lit(ASSIGN.pattern), F.lit(2)), lambda v: (F.length(v) >= 16) & v.rlike("[0-9]"))
     found = F.concat(assigned, *(F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0)) for k in (ACCESS, HEX)))
     plain = F.regexp_extract_all(text, F.lit(PLAIN_WORDS), F.lit(0))
@@ -253,7 +279,9 @@ def corpus_samples(docs: DataFrame) -> DataFrame:
     def labelled(values: Column, label: bool) -> Column:
         return F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(label).alias("is_random")))
 
-    return docs.select(F.inline(F.concat(labelled(found, True), labelled(F.filter(plain, lambda v: F.length(v) >= 16), False))))
+    samples = F.concat(labelled(found, True), labelled(F.filter(plain, lambda v: F.length(v) >= 16), False))
+    # Without "outer", Spark computes the samples a second time to leave out texts that have none.
+    return docs.where(may_hold_secrets(text)).select(F.inline_outer(samples)).where("value IS NOT NULL")
 
 
 def blanked(text: Column) -> Column:
@@ -266,9 +294,12 @@ def blanked(text: Column) -> Column:
 def with_spans(docs: DataFrame, log_ratios: list[float]) -> DataFrame:
     """``docs`` plus ``base_spans`` (fixed patterns) and ``random_spans`` (the models),
     each an array ordered by start, then kind. The two don't overlap in their secret parts."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    base = docs.withColumn("base_spans", F.array_sort(F.concat(*(spans(text, k) for k in BASE))))
-    return base.withColumn("random_spans", spans(blanked(text), random_token(log_ratios)))
+    text = F.when(may_hold_secrets(F.col("text")), F.col("text")).otherwise("")
+    found = F.transform(F.array(text), lambda t: F.struct(
+        F.array_sort(F.concat(*(spans(t, k) for k in BASE))).alias("base_spans"),
+        spans(blanked(t), random_token(log_ratios)).alias("random_spans"),
+    ))
+    return docs.drop("base_spans", "random_spans").select("*", F.inline_outer(found))
 
 
 def redacted(docs: DataFrame, log_ratios: list[float]) -> DataFrame:
@@ -277,7 +308,7 @@ def redacted(docs: DataFrame, log_ratios: list[float]) -> DataFrame:
     text = F.col("text")
     for kind in (*BASE, random_token(log_ratios)):
         text = replaced(text, kind, lambda s: F.lit(MARK))
-    out = docs.withColumn("text", text)
+    out = docs.withColumn("text", F.when(may_hold_secrets(F.col("text")), text).otherwise(F.col("text")))
     if "n_chars" not in docs.columns:
         return out
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
