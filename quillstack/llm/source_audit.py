@@ -1,9 +1,8 @@
 """Source divergence audit: how far the vocabularies of a language's sources lie apart.
 
-Texts repeat their chunks between whitespace far more than they vary them. So chunks are
-counted per document first, each distinct chunk is split into terms once, and its terms
-are joined back to the counts. A term is a run of letters A-Z and non-ASCII characters, with A-Z in
-lower case. A language keeps the terms that enough of its documents hold.
+A term is a run of letters A-Z and non-ASCII characters, with A-Z in lower case. A language keeps the
+terms that enough of its documents hold. Terms are counted where their texts are read, so that only one row
+per term and part of the texts is shuffled.
 
 A share is that of a term among all kept terms of a group, smoothed by two occurrences each and scaled to
 whole billionths. Two shares p and q differ by (p - q)² / (p + q), rounded down. All sums are exact.
@@ -15,13 +14,15 @@ terms has differences of 0 and no characteristic terms.
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,83 +31,63 @@ from quillstack.llm.common import read_table, staged
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE = 1_000_000_000
 
-#: Counts of chunks in documents that a task holds before it passes them on, and cells (terms x sources) compared at once.
+#: Counts of terms by source that a task holds before it passes them on, and cells (terms x sources) compared at once.
 COUNTS_HELD = 1_000_000
 CELLS = 2_000_000
 
-_COUNTED = pa.schema({
-    "lang": pa.string(), "chunk": pa.binary(), "documents": pa.int64(),
-    "sources": pa.list_(pa.string()), "counts": pa.list_(pa.int64()), "rows": pa.list_(pa.int64()),
-})
+#: For each byte of a text in UTF-8: itself in a term, with A-Z in lower case, or else a space.
+_TERM_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if re.match(TERM, chr(b)) else 32 for b in range(256))
 
 
-def chunk_counts(docs: DataFrame, enough: int) -> DataFrame:
-    """Per language and chunk, from a part of the rows at a time: the number of ``documents`` with it, and its
-    ``counts`` with the ``sources`` they belong to. With fewer than ``enough`` documents, there is a count for each,
-    and ``rows`` names them."""
+def _counted(lang: str, documents: Counter[bytes], by_source: dict[str, Counter[bytes]]) -> pa.RecordBatch:
+    """A row for each term of ``documents``, with its counts from all of ``by_source``."""
+    terms = pa.array(list(documents), pa.binary())
+    term = pc.index_in(pa.array(list(chain.from_iterable(by_source.values())), pa.binary()), value_set=terms).to_numpy()
+    source = np.repeat(np.arange(len(by_source)), [len(c) for c in by_source.values()])
+    counts = np.fromiter(chain.from_iterable(c.values() for c in by_source.values()), np.int64, len(term))
+    order = np.argsort(term, kind="stable")
+    ends = np.append(0, np.cumsum(np.bincount(term, minlength=len(terms)))).astype(np.int32)
+    return pa.record_batch({
+        "lang": pa.repeat(lang, len(terms)), "term": terms, "documents": pa.array(list(documents.values()), pa.int64()),
+        "sources": pa.ListArray.from_arrays(ends, pa.array(list(by_source), pa.string()).take(pa.array(source[order]))),
+        "counts": pa.ListArray.from_arrays(ends, pa.array(counts[order])),
+    })
 
-    def summed(of: list) -> tuple[int, list[str], list[int], list[int] | None]:
-        documents, sources, counts = len(of) // 3, of[1::3], of[2::3]
-        if documents < enough:
-            return documents, sources, counts, of[::3]
-        by_source = dict.fromkeys(sources, 0)
-        for source, n in zip(sources, counts, strict=True):
-            by_source[source] += n
-        return documents, list(by_source), list(by_source.values()), None
 
-    def table(held: dict[str, dict[bytes, list]]) -> pa.RecordBatch:
-        rows = ((lang, chunk, *summed(of)) for lang, chunks in held.items() for chunk, of in chunks.items())
-        return pa.record_batch(list(zip(*rows, strict=True)), schema=_COUNTED)
+def term_counts(docs: DataFrame) -> DataFrame:
+    """Per language and term, from a part of the rows at a time: the number of ``documents`` with it, and its
+    ``counts`` in the ``sources`` that have it. Each document is counted within one part."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = {}, 0
+        held, size = defaultdict(lambda: (Counter(), defaultdict(Counter))), 0
         for batch in batches:
-            for lang, source, text, row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                chunks = held.setdefault(lang, {})
-                per_document = Counter(text.encode().split())
-                for chunk, n in per_document.items():
-                    chunks.setdefault(chunk, []).extend((row, source, n))
-                size += len(per_document)
+            for lang, source, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                documents, by_source = held[lang]
+                counts, terms = by_source[source], text.translate(_TERM_BYTES).split()
+                size -= len(counts)
+                counts.update(terms)
+                size += len(counts)
+                documents.update(set(terms))
                 if size >= COUNTS_HELD:
-                    yield table(held)
-                    held, size = {}, 0
-        if size:
-            yield table(held)
+                    yield from (_counted(name, *of) for name, of in held.items())
+                    held.clear()
+                    size = 0
+        yield from (_counted(name, *of) for name, of in held.items())
 
-    schema = "lang string, chunk binary, documents long, sources array<string>, counts array<long>, rows array<long>"
-    return docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(count, schema)
-
-
-def terms_of_chunks(chunks: DataFrame) -> DataFrame:
-    """(chunk, term) for each distinct chunk and each term in it, repeated as often as it stands there."""
-    found = F.regexp_extract_all(F.col("chunk").cast("string"), F.lit(TERM), F.lit(0))
-    return chunks.select("chunk").distinct().select(
-        "chunk", F.explode(found).alias("term")
-    ).withColumn("term", F.translate("term", ascii_uppercase, ascii_lowercase))
+    schema = "lang string, term binary, documents long, sources array<string>, counts array<long>"
+    return docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(count, schema)
 
 
 def kept_terms(counted: DataFrame, enough: int) -> DataFrame:
     """(lang, term, counts) of terms in at least ``enough`` documents of their language; ``counts`` holds
-    (source, count) of the sources with the term.
-
-    A document may hold several chunks with one term. Their document counts give a smallest and a largest
-    number of documents; only where ``enough`` lies between, documents are counted one by one. No chunk of
-    such a term has ``enough`` documents, so their rows are all known."""
-    chunks = staged(counted.groupBy("lang", "chunk").agg(F.sum("documents").alias("documents")), "chunk-documents")
-    found = staged(chunks.join(terms_of_chunks(chunks), "chunk"), "chunk-terms")
-    bounds = found.groupBy("lang", "term").agg(F.max("documents").alias("least"), F.sum("documents").alias("most"))
-    likely = staged(
-        found.select("lang", "term", "chunk").join(bounds.where(F.col("most") >= enough), ["lang", "term"])
-        .select("lang", "term", "chunk", (F.col("least") < enough).alias("open")), "likely-terms",
-    )
-    rows = F.coalesce("rows", F.array().cast("array<long>"))
-    counts = F.arrays_zip(F.col("sources").alias("source"), F.col("counts").alias("count"), rows.alias("row"))
+    (source, count) of the sources with the term."""
+    counts = F.arrays_zip(F.col("sources").alias("source"), F.col("counts").alias("count"))
     return (
-        counted.drop("documents").join(likely, ["lang", "chunk"]).select("lang", "term", "open", F.inline(counts))
-        .groupBy("lang", "term", "open", "source", F.when(F.col("open"), F.col("row")).alias("row")).agg(F.sum("count").alias("count"))
-        .groupBy("lang", "term", "open", "source").agg(F.sum("count").alias("count"), F.count("row").alias("documents"))
-        .groupBy("lang", "term", "open").agg(F.collect_list(F.struct("source", "count")).alias("counts"), F.sum("documents").alias("documents"))
-        .where(~F.col("open") | (F.col("documents") >= enough)).select("lang", "term", "counts")
+        counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.collect_list(F.struct("sources", "counts")).alias("parts"))
+        .where(F.col("documents") >= enough).select("lang", "term", F.inline("parts")).select("lang", "term", F.inline(counts))
+        .groupBy("lang", "term", "source").agg(F.sum("count").alias("count"))
+        .groupBy("lang", "term").agg(F.collect_list(F.struct("source", "count")).alias("counts"))
+        .withColumn("term", F.col("term").cast("string"))
     )
 
 
@@ -142,8 +123,7 @@ def divergence(docs: DataFrame, enough: int = 10, top: int = 10) -> DataFrame:
     each other source of the language, and ``term`` rows with its ``top`` most characteristic terms against
     the whole language."""
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counted = staged(chunk_counts(docs, enough), "chunks")
-    kept = staged(kept_terms(counted, enough), "kept-terms")
+    kept = staged(kept_terms(term_counts(docs), enough), "kept-terms")
     by_source = kept.select("lang", "term", F.inline("counts"))
     number = kept.groupBy("lang").agg(F.count("*").alias("terms"))
     totals = by_source.groupBy("lang", "source").agg(F.sum("count").alias("total"))

@@ -100,6 +100,14 @@ def test_source_divergence(spark, monkeypatch, held, cells):
     assert source_audit.divergence(docs.limit(0)).count() == 0
 
 
+def test_a_part_of_the_texts_gives_one_row_per_term(spark):
+    texts = [("en", "a", "One, two (one) three!"), ("en", "b", "ONE. two; one?"), ("en", "a", "'one' two-two"), ("de", "a", "one")]
+    docs = spark.createDataFrame(texts, "lang string, source string, text string").coalesce(1)
+    found = source_audit.term_counts(docs).collect()
+    rows = sorted((r["lang"], r["term"].decode(), r["documents"], dict(zip(r["sources"], r["counts"], strict=True))) for r in found)
+    assert rows == [("de", "one", 1, {"a": 1}), ("en", "one", 3, {"a": 3, "b": 2}), ("en", "three", 1, {"a": 1}), ("en", "two", 3, {"a": 3, "b": 1})]
+
+
 def test_divergence_of_all_documents(spark):
     folder = os.path.join(data_root(), "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("text", "lang", "source").collect()
